@@ -23,18 +23,19 @@ def _date(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def first_launches(launches: DataFrame, by: str = "event_time") -> DataFrame:
+def first_launches(launches: DataFrame, by: str = "event_time",
+                   tie_break: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
     """One whole launch row per (mid, log_date).
 
     ``by="event_time"`` keeps the launch with the smallest ``ts``, ties by
-    arrival, partition, offset; ``by="arrival"`` keeps the first to arrive,
-    whatever its ``ts``.  Planned as ``row_number() = 1``, which Spark turns
-    into a partial top-1 per task before the shuffle.
+    ``tie_break`` (arrival, partition, offset); ``by="arrival"`` keeps the
+    first to arrive, whatever its ``ts``.  Planned as ``row_number() = 1``,
+    which Spark turns into a partial top-1 per task before the shuffle.
     """
     if by == "event_time":
-        order = ["ts", *ARRIVAL_ORDER]
+        order = ["ts", *tie_break]
     elif by == "arrival":
-        order = list(ARRIVAL_ORDER)
+        order = list(tie_break)
     else:
         raise ValueError(f"by must be 'event_time' or 'arrival', not {by!r}")
     w = Window.partitionBy("mid", "log_date").orderBy(*[F.col(c).asc() for c in order])
