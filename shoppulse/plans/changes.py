@@ -331,9 +331,7 @@ FROM ({_user_labels_sql('user_info', ORDER_AGE_AS_OF)})
 GROUP BY age_group
 """
 
-# Product columns a Canal change may set, with their types.
-SKU_COLUMNS = {"spu_id": "bigint", "price": "decimal(10,2)", "sku_name": "string",
-               "tm_id": "bigint", "category3_id": "bigint"}
+SKU_COLUMNS = dimensions.SKU_COLUMNS
 
 
 def merged_skus(sku_info: DataFrame, canal: DataFrame) -> DataFrame:
@@ -349,13 +347,12 @@ def sku_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("id", *SKU_COLUMNS)
 
 
-SKU_DIMENSION_MERGE_SQL = f"""
-WITH {_CANAL_SQL},
-ch AS (
+SKU_MERGE_CTE_SQL = """
+skch AS (
   SELECT CAST(json_extract_string(r, '$.id') AS BIGINT) AS id, version, pos, "offset", op, r
   FROM canal WHERE "table" = 'sku_info' AND op IN ('insert', 'update')
 ),
-cur AS (
+skcur AS (
   SELECT id, 0 AS src, NULL::BIGINT AS version, 0 AS pos, NULL::BIGINT AS "offset", true AS creates,
          true AS h1, spu_id, true AS h2, price, true AS h3, sku_name,
          true AS h4, tm_id, true AS h5, category3_id
@@ -367,14 +364,21 @@ cur AS (
          json_exists(r, '$.sku_name'), json_extract_string(r, '$.sku_name'),
          json_exists(r, '$.tm_id'), CAST(json_extract_string(r, '$.tm_id') AS BIGINT),
          json_exists(r, '$.category3_id'), CAST(json_extract_string(r, '$.category3_id') AS BIGINT)
-  FROM ch
+  FROM skch
+),
+skus_merged AS (
+  SELECT id,
+    arg_max_null(spu_id, (src, version, pos, "offset")) FILTER (WHERE h1) AS spu_id,
+    arg_max_null(price, (src, version, pos, "offset")) FILTER (WHERE h2) AS price,
+    arg_max_null(sku_name, (src, version, pos, "offset")) FILTER (WHERE h3) AS sku_name,
+    arg_max_null(tm_id, (src, version, pos, "offset")) FILTER (WHERE h4) AS tm_id,
+    arg_max_null(category3_id, (src, version, pos, "offset")) FILTER (WHERE h5) AS category3_id
+  FROM skcur WHERE id IS NOT NULL
+  GROUP BY id HAVING bool_or(creates)
 )
-SELECT id,
-  arg_max_null(spu_id, (src, version, pos, "offset")) FILTER (WHERE h1) AS spu_id,
-  arg_max_null(price, (src, version, pos, "offset")) FILTER (WHERE h2) AS price,
-  arg_max_null(sku_name, (src, version, pos, "offset")) FILTER (WHERE h3) AS sku_name,
-  arg_max_null(tm_id, (src, version, pos, "offset")) FILTER (WHERE h4) AS tm_id,
-  arg_max_null(category3_id, (src, version, pos, "offset")) FILTER (WHERE h5) AS category3_id
-FROM cur WHERE id IS NOT NULL
-GROUP BY id HAVING bool_or(creates)
+"""
+
+SKU_DIMENSION_MERGE_SQL = f"""
+WITH {_CANAL_SQL}, {SKU_MERGE_CTE_SQL}
+SELECT * FROM skus_merged
 """

@@ -76,22 +76,31 @@ def order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.one_per_id(lines.where(F.col("_ok"))).select(*O.LINE_COLUMNS)
 
 
+FEED_LINES_SQL = """
+SELECT TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
+       TRY_CAST(json_extract_string(r, '$.order_id') AS BIGINT) AS order_id,
+       TRY_CAST(json_extract_string(r, '$.sku_id') AS BIGINT) AS sku_id,
+       TRY_CAST(json_extract_string(r, '$.order_price') AS DECIMAL(10,2)) AS order_price,
+       TRY_CAST(json_extract_string(r, '$.sku_num') AS BIGINT) AS sku_num,
+       CASE WHEN regexp_full_match(json_extract_string(r, '$.create_time'),
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN TRY_CAST(json_extract_string(r, '$.create_time') AS TIMESTAMP) END AS create_time
+FROM canal WHERE "table" = 'order_detail' AND op = 'insert'
+"""
+
+LINES_OK_SQL = ("id IS NOT NULL AND order_id IS NOT NULL AND sku_id IS NOT NULL "
+                "AND sku_num IS NOT NULL AND order_price IS NOT NULL")
+
 ORDER_LINE_FACTS_SQL = f"""
-WITH {_CANAL_SQL},
-l AS (
-  SELECT TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
-         TRY_CAST(json_extract_string(r, '$.order_id') AS BIGINT) AS order_id,
-         TRY_CAST(json_extract_string(r, '$.sku_id') AS BIGINT) AS sku_id,
-         TRY_CAST(json_extract_string(r, '$.order_price') AS DECIMAL(10,2)) AS order_price,
-         TRY_CAST(json_extract_string(r, '$.sku_num') AS BIGINT) AS sku_num,
-         CASE WHEN regexp_full_match(json_extract_string(r, '$.create_time'),
-                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-              THEN TRY_CAST(json_extract_string(r, '$.create_time') AS TIMESTAMP) END AS create_time
-  FROM canal WHERE "table" = 'order_detail' AND op = 'insert'
-)
-SELECT DISTINCT * FROM l
-WHERE id IS NOT NULL AND order_id IS NOT NULL AND sku_id IS NOT NULL
-  AND sku_num IS NOT NULL AND order_price IS NOT NULL
+WITH {_CANAL_SQL}, l AS ({FEED_LINES_SQL})
+SELECT DISTINCT * FROM l WHERE {LINES_OK_SQL}
+"""
+
+FEED_ORDERS_SQL = f"""
+fo_all AS (
+  {_orders_sql("canal WHERE \"table\" = 'order_info' AND op = 'insert'")}
+),
+fo AS (SELECT DISTINCT ON (id) * FROM fo_all WHERE id IS NOT NULL)
 """
 
 

@@ -153,3 +153,45 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str],
         remove_own_dir(spark, f"{path.rstrip('/')}/v={old}")
     return nxt
 
+
+
+BUCKET_COL = "_bucket"
+
+
+def bucket_of(cols: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
+                        order: Sequence[Column] | None = None, buckets: int = 64,
+                        bucket_by: Sequence[str] | None = None) -> list:
+    """Keyed table without a day column, laid out in ``buckets`` hash
+    buckets (of ``bucket_by``, default the key); a write rewrites only the
+    buckets its rows fall in.
+
+    This is :func:`write_daily` with the bucket as the partition, so the same
+    idempotence holds.  ``bucket_by`` must be functionally determined by the
+    key (for example the user of an order).  Returns the buckets touched.
+    """
+    bucket = bucket_of(list(bucket_by or keys), buckets)
+    return write_daily(df.withColumn(BUCKET_COL, bucket), path, BUCKET_COL,
+                       keys=keys, order=order)
+
+
+def read_keyed_buckets(spark: SparkSession, path: str,
+                       only_buckets: list | None = None) -> DataFrame | None:
+    """Rows of a table written by :func:`write_keyed_buckets`, or None;
+    ``only_buckets`` prunes the read to those bucket folders."""
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if only_buckets is not None:
+        df = df.where(F.col(BUCKET_COL).isin(only_buckets))
+    return df.drop(BUCKET_COL)
+
+
+def buckets_for(keys: DataFrame, cols: Sequence[str], buckets: int = 64) -> list:
+    """The bucket numbers that rows with these key values fall in (at most
+    ``buckets`` values, gathered on the driver for partition pruning)."""
+    return [r[0] for r in keys.select(bucket_of(list(cols), buckets).alias("b"))
+            .distinct().collect()]
