@@ -21,6 +21,17 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(value)
 
 
+def parse_once(parsed: Column) -> Column:
+    """``parsed`` behind an always-true guard on the task's partition id.
+
+    The guard makes the expression non-deterministic for the optimizer, so
+    filters written above the projection that computes it stay above it
+    instead of receiving their own copy of the parse: each text is parsed
+    once per row, not once per predicate.
+    """
+    return F.when(F.spark_partition_id() >= 0, parsed)
+
+
 def node(v: Column, path: str) -> Column:
     """Sub-value at a JSON path, as Variant.
 

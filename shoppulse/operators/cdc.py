@@ -39,13 +39,26 @@ CHANGE_COLUMNS = ("partition", "offset", "arrival", "version", "pos", "table", "
                   "row_id", "row")
 
 
+# Envelope members the jobs read, as Variant so their JSON types stay
+# visible; ``old``, ``sql`` and column type lists are skipped by the parser.
+# Texts that are not a JSON object land in the corrupt-record column.
+ENVELOPE_SCHEMA = ("`table` variant, type variant, id variant, xid variant, isDdl variant, "
+                   "data variant, _corrupt string")
+_ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+
+
 def _envelope(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_env", J.parse(F.col("value")))
+    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
+    return messages.select("*", J.parse_once(env).alias("_env"))
+
+
+def _is_object(env: Column) -> Column:
+    return env.isNotNull() & env.getField("_corrupt").isNull()
 
 
 def _header_ok(env: Column) -> Column:
-    return (J.is_object(env) & J.is_string(J.node(env, "$.table"))
-            & J.is_string(J.node(env, "$.type")))
+    return (_is_object(env) & J.is_string(env.getField("table"))
+            & J.is_string(env.getField("type")))
 
 
 def canal_changes(messages: DataFrame) -> DataFrame:
@@ -56,14 +69,16 @@ def canal_changes(messages: DataFrame) -> DataFrame:
     ``type`` lower-cased.
     """
     env = F.col("_env")
-    rows = J.as_type(env, "$.data", "array<variant>")
-    parsed = _envelope(messages).withColumn("_rows", rows)
-    valid = parsed.where(_header_ok(env) & F.col("_rows").isNotNull())
+    rows = J.as_type(env.getField("data"), "$", "array<variant>")
+    parsed = _envelope(messages).select(
+        "partition", "offset", "arrival", _header_ok(env).alias("_ok"),
+        J.as_type(env.getField("id"), "$", "bigint").alias("version"),
+        J.as_text(env.getField("table")).alias("table"),
+        F.lower(J.as_text(env.getField("type"))).alias("op"),
+        rows.alias("_rows"))
+    valid = parsed.where(F.col("_ok") & F.col("_rows").isNotNull())
     exploded = valid.select(
-        "partition", "offset", "arrival",
-        J.as_type(env, "$.id", "bigint").alias("version"),
-        J.as_text(env, "$.table").alias("table"),
-        F.lower(J.as_text(env, "$.type")).alias("op"),
+        "partition", "offset", "arrival", "version", "table", "op",
         F.posexplode("_rows").alias("pos", "row"))
     return exploded.select(
         "partition", "offset", "arrival", "version", F.col("pos").cast("int").alias("pos"),
@@ -78,17 +93,16 @@ def maxwell_changes(messages: DataFrame) -> DataFrame:
     sent; ``pos`` is 0.
     """
     env = F.col("_env")
-    data = J.node(env, "$.data")
-    parsed = _envelope(messages)
-    valid = parsed.where(_header_ok(env) & J.is_object(data))
-    return valid.select(
-        "partition", "offset", "arrival",
-        J.as_type(env, "$.xid", "bigint").alias("version"),
+    data = env.getField("data")
+    parsed = _envelope(messages).select(
+        "partition", "offset", "arrival", (_header_ok(env) & J.is_object(data)).alias("_ok"),
+        J.as_type(env.getField("xid"), "$", "bigint").alias("version"),
         F.lit(0).alias("pos"),
-        J.as_text(env, "$.table").alias("table"),
-        J.as_text(env, "$.type").alias("op"),
+        J.as_text(env.getField("table")).alias("table"),
+        J.as_text(env.getField("type")).alias("op"),
         J.as_text(data, "$.id").alias("row_id"),
         data.alias("row"))
+    return parsed.where(F.col("_ok")).drop("_ok")
 
 
 def with_data_text(changes: DataFrame) -> DataFrame:
@@ -121,16 +135,17 @@ def quarantine(messages: DataFrame, dialect: str) -> DataFrame:
     env = F.col("_env")
     parsed = _envelope(messages)
     if dialect == "canal":
-        rows = J.as_type(env, "$.data", "array<variant>")
+        rows = J.as_type(env.getField("data"), "$", "array<variant>")
         has_rows = F.coalesce(F.size(rows) > 0, F.lit(False))
-        is_ddl = F.coalesce(J.as_type(env, "$.isDdl", "boolean")
-                            & (J.kind(J.node(env, "$.isDdl")) == F.lit("BOOLEAN")), F.lit(False))
+        ddl = env.getField("isDdl")
+        is_ddl = F.coalesce(J.as_type(ddl, "$", "boolean")
+                            & (J.kind(ddl) == F.lit("BOOLEAN")), F.lit(False))
     elif dialect == "maxwell":
-        has_rows = J.is_object(J.node(env, "$.data"))
+        has_rows = J.is_object(env.getField("data"))
         is_ddl = F.lit(False)
     else:
         raise ValueError(f"unknown dialect {dialect!r}")
-    reason = (F.when(env.isNull() | ~J.is_object(env), F.lit("malformed"))
+    reason = (F.when(~_is_object(env), F.lit("malformed"))
               .when(is_ddl, F.lit("ddl"))
               .when(~_header_ok(env), F.lit("no_table"))
               .when(~has_rows, F.lit("no_data")))

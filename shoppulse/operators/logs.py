@@ -37,15 +37,32 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["partition", "offset"])
 
 
+# Only the three top-level members the jobs read are materialised, as
+# Variant so their JSON types stay visible; the rest of a body (display
+# lists, free text of several KB) is skipped by the parser.  Bodies that are
+# not a JSON object -- malformed, truncated, arrays, scalars -- land in the
+# corrupt-record column instead.
+BODY_SCHEMA = "common variant, start variant, ts variant, _corrupt string"
+_BODY_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+
+
 def with_body(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_body``, the Variant of the message text (NULL if not JSON)."""
-    return messages.withColumn("_body", J.parse(F.col(value_col)))
+    """Adds ``_body``: the parsed ``common``, ``start`` and ``ts`` members and
+    ``_corrupt`` (set when the text is not a JSON object).
+
+    The parse is guarded by a condition on the task's partition id that is
+    always true.  The guard makes the column non-deterministic for the
+    optimizer, which then keeps later filters above this projection instead
+    of copying the parse into every predicate: each body is parsed once.
+    """
+    body = F.from_json(F.col(value_col), BODY_SCHEMA, _BODY_OPTIONS)
+    return messages.select("*", J.parse_once(body).alias("_body"))
 
 
 def topic_of(body) -> "F.Column":
     """Routing topic of a parsed body (see module doc)."""
-    start = J.node(body, "$.start")
-    return (F.when(body.isNull() | ~J.is_object(body), F.lit(REJECTED))
+    start = body.getField("start")
+    return (F.when(body.isNull() | body.getField("_corrupt").isNotNull(), F.lit(REJECTED))
             .when(start.isNull(), F.lit(EVENT))
             .when(J.is_json_null(start)
                   | (F.length(J.compact_text(start)) <= START_MIN_CHARS), F.lit(REJECTED))
@@ -58,21 +75,24 @@ def route_logs(messages: DataFrame) -> DataFrame:
     Stateless; works on a stream.  Returns the input columns plus ``topic``.
     """
     parsed = with_body(messages)
-    return parsed.withColumn("topic", topic_of(F.col("_body"))).drop("_body")
+    return parsed.select(*messages.columns, topic_of(F.col("_body")).alias("topic"))
 
 
 def _launch_candidates(messages: DataFrame, tz: str) -> DataFrame:
     parsed = with_body(messages)
     body = F.col("_body")
-    mid_node = J.node(body, "$.common.mid")
-    ts_node = J.node(body, "$.ts")
-    return (parsed
-            .where(topic_of(body) == F.lit(START))
-            .withColumn("_mid_ok", J.is_string(mid_node))
-            .withColumn("_ts_ok", J.is_integer(ts_node))
-            .withColumn("mid", J.as_text(body, "$.common.mid"))
-            .withColumn("ts", J.as_type(body, "$.ts", "bigint"))
-            .select("*", *[J.as_text(body, f"$.common.{f}").alias(f) for f in COMMON_FIELDS]))
+    common = body.getField("common")
+    ts_node = body.getField("ts")
+    mid_node = J.node(common, "$.mid")
+    return parsed.select(
+        *messages.columns,
+        (topic_of(body) == F.lit(START)).alias("_is_start"),
+        J.is_string(mid_node).alias("_mid_ok"),
+        J.is_integer(ts_node).alias("_ts_ok"),
+        J.as_text(common, "$.mid").alias("mid"),
+        J.as_type(ts_node, "$", "bigint").alias("ts"),
+        *[J.as_text(common, f"$.{f}").alias(f) for f in COMMON_FIELDS],
+    ).where(F.col("_is_start"))
 
 
 def launch_facts(messages: DataFrame, tz: str = "UTC") -> DataFrame:

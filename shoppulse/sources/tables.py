@@ -21,6 +21,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all task slots when its files split into
+    fewer pieces than there are slots.
+
+    A topic export of a few large row groups would otherwise be decoded by
+    one or two tasks.  Inputs that already split into enough pieces -- any
+    table of real size -- are returned untouched, so no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A topic snapshot as a batch frame with the transport columns."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name))
+    """A topic snapshot as a batch frame with the transport columns, spread
+    over the task slots (see :func:`spread_input`)."""
+    return spread_input(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name)))
