@@ -60,6 +60,16 @@ def _stage(df: DataFrame, purpose: str) -> tuple[str, DataFrame]:
     return staging, spark.read.parquet(staging)
 
 
+def rewrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``df`` in a table that ``df`` itself reads
+    from: the rows are staged first, since Spark cannot overwrite files it
+    is still reading."""
+    spark = df.sparkSession
+    staging, staged = _stage(df, "rewrite-staging")
+    write_partitioned(staged.select(*df.columns), path, partition_col)
+    remove_own_dir(spark, staging)
+
+
 def write_daily(df: DataFrame, path: str, date_col: str,
                 keys: Sequence[str] | None = None,
                 order: Sequence[Column] | None = None) -> list:
@@ -80,13 +90,14 @@ def write_daily(df: DataFrame, path: str, date_col: str,
         return []
     order = list(order or [])
     incoming = df.withColumn("_incoming", F.lit(1))
-    if path_exists(spark, path):
-        stored = (spark.read.schema(df.schema).parquet(path)
-                  .where(F.col(date_col).isin(days))
-                  .select(*df.columns).withColumn("_incoming", F.lit(0)))
-        both = stored.unionByName(incoming)
-    else:
-        both = incoming
+    if not path_exists(spark, path):
+        merged = keep_first(incoming, [*keys], [*order]).drop("_incoming")
+        write_partitioned(merged.select(*df.columns), path, date_col)
+        return days
+    stored = (spark.read.schema(df.schema).parquet(path)
+              .where(F.col(date_col).isin(days))
+              .select(*df.columns).withColumn("_incoming", F.lit(0)))
+    both = stored.unionByName(incoming)
     merged = keep_first(both, [*keys], [*order, F.col("_incoming").asc()]).drop("_incoming")
     staging, staged = _stage(merged, "daily-staging")
     write_partitioned(staged.select(*df.columns), path, date_col)

@@ -28,7 +28,7 @@ from shoppulse.functions import timecols as T
 from shoppulse.operators import activity, logs
 from shoppulse.sinks import files
 from shoppulse.sinks.tables import write_daily, write_partitioned
-from shoppulse.streaming.runner import run_file_sink, run_foreach_batch
+from shoppulse.streaming.runner import held, run_file_sink, run_foreach_batch
 
 DAY_TABLE_ORDER = ("ts", "arrival", "partition", "offset")
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
@@ -75,8 +75,8 @@ def dau_batch_writer(table_path: str, tz: str = "UTC"):
     order = [F.col(c).asc() for c in DAY_TABLE_ORDER]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = first_rows_of_batch(logs.launch_facts(batch, tz), by="event_time")
-        write_daily(rows, table_path, "log_date", keys=["mid", "log_date"], order=order)
+        with held(first_rows_of_batch(logs.launch_facts(batch, tz), by="event_time")) as rows:
+            write_daily(rows, table_path, "log_date", keys=["mid", "log_date"], order=order)
     return write
 
 
@@ -120,8 +120,9 @@ def hourly_batch_writer(device_path: str, counts_path: str, tz: str = "UTC"):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = first_rows_of_batch(logs.launch_facts(batch, tz), by="arrival")
-        days = write_daily(rows.select("mid", "log_date", "log_hour", *ARRIVAL_ORDER),
-                           device_path, "log_date", keys=["mid", "log_date"], order=order)
+        with held(rows.select("mid", "log_date", "log_hour", *ARRIVAL_ORDER)) as firsts:
+            days = write_daily(firsts, device_path, "log_date", keys=["mid", "log_date"],
+                               order=order)
         if not days:
             return
         spark = batch.sparkSession
