@@ -47,6 +47,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: str | None = None)
     return reader.parquet(path)
 
 
+def in_days(col: str, days: list) -> Column:
+    """Membership in a list of partition values that may include NULL (the
+    partition of rows whose day is unknown)."""
+    known = [d for d in days if d is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if len(known) < len(days) else cond
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -95,7 +103,7 @@ def write_daily(df: DataFrame, path: str, date_col: str,
         write_partitioned(merged.select(*df.columns), path, date_col)
         return days
     stored = (spark.read.schema(df.schema).parquet(path)
-              .where(F.col(date_col).isin(days))
+              .where(in_days(date_col, days))
               .select(*df.columns).withColumn("_incoming", F.lit(0)))
     both = stored.unionByName(incoming)
     merged = keep_first(both, [*keys], [*order, F.col("_incoming").asc()]).drop("_incoming")
@@ -131,6 +139,18 @@ def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(f"{path.rstrip('/')}/v={versions[-1]}")
 
 
+def replace_snapshot(df: DataFrame, path: str, keep_snapshots: int = 2) -> int:
+    """Write ``df`` as the next complete snapshot of ``path``, replacing the
+    table's content; older snapshots beyond ``keep_snapshots`` are removed."""
+    spark = df.sparkSession
+    versions = _snapshots(spark, path)
+    nxt = (versions[-1] + 1) if versions else 0
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={nxt}")
+    for old in versions[:len(versions) - keep_snapshots + 1]:
+        remove_own_dir(spark, f"{path.rstrip('/')}/v={old}")
+    return nxt
+
+
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str],
                 order: Sequence[Column] | None = None,
                 combine=None, keep_snapshots: int = 2) -> int:
