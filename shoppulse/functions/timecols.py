@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def _ntz_epoch() -> Column:
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # Built from text: casting text to TIMESTAMP_NTZ ignores the session
+    # zone, whereas a Python datetime literal would be shifted by it.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_ms_to_instant(ms: Column) -> Column:
