@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators import activity, logs, sketches
 from shoppulse.plans.common import LAUNCHES_SQL, REPORT_DATE, app_log, launches
+from shoppulse.session import work_dir
+from shoppulse.streaming import activity as live
 
 
 def route_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,8 +211,11 @@ SELECT log_date, count(*) AS new_mid FROM firsts GROUP BY log_date
 
 
 def device_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each device's first launch time and number of launch messages."""
-    return activity.device_first_seen(launches(spark, tables_dir))
+    """Build the keyed per-device first-seen table from the whole log (one
+    piece) and read it back; live updates fold further pieces into it."""
+    path = work_dir(spark, "first_seen")
+    live.update_first_seen(launches(spark, tables_dir), path, 0)
+    return live.read_first_seen(spark, path)
 
 
 DEVICE_FIRST_SEEN_SQL = f"""

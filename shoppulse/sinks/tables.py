@@ -80,14 +80,17 @@ def rewrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 def write_daily(df: DataFrame, path: str, date_col: str,
                 keys: Sequence[str] | None = None,
-                order: Sequence[Column] | None = None) -> list:
+                order: Sequence[Column] | None = None,
+                combine=None) -> list:
     """Write rows into a day-partitioned table.
 
     Without ``keys`` the rows are appended.  With ``keys``, each row replaces
     the stored row of the same key when it comes first under ``order``
-    (default: keep the stored row).  Only the days present in ``df`` are
-    read and rewritten.  Returns the list of days touched (collected to the
-    driver -- one value per day, never rows).
+    (default: keep the stored row).  ``combine(rows) -> rows`` replaces that
+    rule: it receives the stored and incoming rows of the touched partitions
+    (with ``_incoming`` 0 or 1) and returns the merged rows.  Only the days
+    present in ``df`` are read and rewritten.  Returns the list of days
+    touched (collected to the driver -- one value per day, never rows).
     """
     spark = df.sparkSession
     if not keys:
@@ -98,15 +101,18 @@ def write_daily(df: DataFrame, path: str, date_col: str,
         return []
     order = list(order or [])
     incoming = df.withColumn("_incoming", F.lit(1))
+    def merge(rows: DataFrame) -> DataFrame:
+        if combine is not None:
+            return combine(rows)
+        return keep_first(rows, [*keys], [*order, F.col("_incoming").asc()]).drop("_incoming")
+
     if not path_exists(spark, path):
-        merged = keep_first(incoming, [*keys], [*order]).drop("_incoming")
-        write_partitioned(merged.select(*df.columns), path, date_col)
+        write_partitioned(merge(incoming).select(*df.columns), path, date_col)
         return days
     stored = (spark.read.schema(df.schema).parquet(path)
               .where(in_days(date_col, days))
               .select(*df.columns).withColumn("_incoming", F.lit(0)))
-    both = stored.unionByName(incoming)
-    merged = keep_first(both, [*keys], [*order, F.col("_incoming").asc()]).drop("_incoming")
+    merged = merge(stored.unionByName(incoming))
     staging, staged = _stage(merged, "daily-staging")
     write_partitioned(staged.select(*df.columns), path, date_col)
     remove_own_dir(spark, staging)
@@ -195,7 +201,7 @@ def bucket_of(cols: Sequence[str], buckets: int) -> Column:
 
 def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
                         order: Sequence[Column] | None = None, buckets: int = 64,
-                        bucket_by: Sequence[str] | None = None) -> list:
+                        bucket_by: Sequence[str] | None = None, combine=None) -> list:
     """Keyed table without a day column, laid out in ``buckets`` hash
     buckets (of ``bucket_by``, default the key); a write rewrites only the
     buckets its rows fall in.
@@ -206,7 +212,7 @@ def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
     """
     bucket = bucket_of(list(bucket_by or keys), buckets)
     return write_daily(df.withColumn(BUCKET_COL, bucket), path, BUCKET_COL,
-                       keys=keys, order=order)
+                       keys=keys, order=order, combine=combine)
 
 
 def read_keyed_buckets(spark: SparkSession, path: str,

@@ -19,7 +19,7 @@ folder; restarting on the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,7 +27,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shoppulse.functions import timecols as T
 from shoppulse.operators import activity, logs
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import write_daily, write_partitioned
+from shoppulse.sinks.tables import (BUCKET_COL, read_keyed_buckets, write_daily,
+                                    write_keyed_buckets, write_partitioned)
 from shoppulse.streaming.runner import held, run_file_sink, run_foreach_batch
 
 DAY_TABLE_ORDER = ("ts", "arrival", "partition", "offset")
@@ -144,6 +145,55 @@ def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return spark.read.parquet(counts_path).select("log_date", "log_hour", "dau")
 
 
+FIRST_SEEN_COLUMNS = ("mid", "first_ts", "first_date", "launches")
+
+
+def _merge_first_seen(rows: DataFrame) -> DataFrame:
+    """Stored and incoming first-seen rows of the same devices, merged: the
+    earlier first launch wins and launch counts add up.  Incoming rows of a
+    piece the table has already absorbed (a replay) are ignored."""
+    seen = F.max(F.when(F.col("_incoming") == 0, F.col("last_piece"))).over(
+        Window.partitionBy("mid"))
+    fresh = rows.withColumn("_seen", seen).where(
+        (F.col("_incoming") == 0) | F.col("_seen").isNull()
+        | (F.col("last_piece") > F.col("_seen")))
+    merged = fresh.groupBy("mid", BUCKET_COL).agg(
+        F.min("first_ts").alias("first_ts"), F.sum("launches").alias("launches"),
+        F.max("last_piece").alias("last_piece"))
+    return merged.withColumn(
+        "first_date", T.local_date(T.epoch_ms_to_local(F.col("first_ts"), "UTC")))
+
+
+def update_first_seen(launches: DataFrame, path: str, piece: int) -> None:
+    """Fold one piece of launch rows (pieces numbered in arrival order, each
+    message in exactly one piece) into the keyed per-device first-seen table.
+
+    Only the hash buckets of the piece's devices are rewritten; applying a
+    piece twice changes nothing, and the pieces together give the same table
+    as a rebuild from all launches.
+    """
+    per_device = logs.distinct_messages(launches).groupBy("mid").agg(
+        F.min("ts").alias("first_ts"), F.count("*").alias("launches"))
+    rows = per_device.select(
+        "mid", "first_ts",
+        T.local_date(T.epoch_ms_to_local(F.col("first_ts"), "UTC")).alias("first_date"),
+        "launches", F.lit(piece).cast("bigint").alias("last_piece"))
+    write_keyed_buckets(rows, path, ["mid"], combine=_merge_first_seen)
+
+
+def run_first_seen(messages: DataFrame, path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Keep the per-device first-seen table from the log stream; each
+    micro-batch is one piece, numbered by its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update_first_seen(logs.launch_facts(batch), path, batch_id)
+    return run_foreach_batch(messages, write, checkpoint, trigger)
+
+
+def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed_buckets(spark, path).select(*FIRST_SEEN_COLUMNS)
+
+
 FIRST_SEEN_CHANGE = "mid string, old_ts long, new_ts long"
 FIRST_SEEN_STATE = "first_ts long"
 

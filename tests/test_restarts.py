@@ -175,3 +175,26 @@ def test_sale_detail_survives_restart(spark, tables_dir, scratch):
     detail = order_live.read_sale_detail(spark, state, table(spark, tables_dir, "sku_info"),
                                          table(spark, tables_dir, "category_tree"))
     assert_same(detail, duck(tables_dir), ST.SALE_DETAIL_STREAM_SQL)
+
+
+def test_first_seen_pieces_equal_a_rebuild(spark, tables_dir, scratch):
+    path, ck = f"{scratch}/first_seen", f"{scratch}/ck"
+    run_twice(tables_dir, "app_log", scratch, lambda: [live.run_first_seen(
+        stream_of(spark, f"{scratch}/landing"), path, ck, BACKFILL_TRIGGER)])
+    from shoppulse.plans.activity import DEVICE_FIRST_SEEN_SQL
+    assert_same(live.read_first_seen(spark, path), duck(tables_dir), DEVICE_FIRST_SEEN_SQL)
+
+
+def test_first_seen_replayed_piece_changes_nothing(spark, tables_dir, scratch):
+    from shoppulse.plans.activity import DEVICE_FIRST_SEEN_SQL
+    from shoppulse.plans.common import launches
+    path = f"{scratch}/first_seen"
+    rows = launches(spark, tables_dir)
+    middle = rows.agg(F.percentile_approx(F.unix_micros("arrival"), 0.5)).first()[0]
+    early = rows.where(F.unix_micros("arrival") < middle)
+    late = rows.where(F.unix_micros("arrival") >= middle)
+    live.update_first_seen(early, path, 0)
+    live.update_first_seen(late, path, 1)
+    live.update_first_seen(late, path, 1)
+    live.update_first_seen(early, path, 0)
+    assert_same(live.read_first_seen(spark, path), duck(tables_dir), DEVICE_FIRST_SEEN_SQL)
