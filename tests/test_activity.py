@@ -30,3 +30,19 @@ CASES = [
 def test_matches_sql(spark, tables_dir, name, job, sql):
     n = assert_same(job(spark, tables_dir), duck(tables_dir), sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("exact,approx,key,value,estimate", [
+    (A.dau_daily_series, A.dau_daily_series_approx, "log_date", "dau", "dau_estimate"),
+    (A.new_devices, A.new_devices_approx, "log_date", "new_mid", "new_mid_estimate"),
+    (A.dau_total, A.dau_total_approx, None, "dau", "dau_estimate"),
+])
+def test_estimates_within_five_percent(spark, tables_dir, exact, approx, key, value, estimate):
+    if key is None:
+        truth = {0: exact(spark, tables_dir).first()[value]}
+        got = {0: approx(spark, tables_dir).first()[estimate]}
+    else:
+        truth = {r[key]: r[value] for r in exact(spark, tables_dir).collect()}
+        got = {r[key]: r[estimate] for r in approx(spark, tables_dir).collect()}
+    assert set(got) == set(truth)
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in truth.items())
