@@ -32,10 +32,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     """Write ``df`` as Parquet partitioned by ``partition_col``.  With
     ``mode="overwrite"`` only the partitions present in ``df`` are replaced.
 
-    No repartition by the day column: that would send a whole day to one
-    task.  Each task writes one file per day it holds, one writer at a time.
+    The rows are rebalanced by the partition column first: adaptive
+    execution gathers each partition's rows into few tasks (so a task does
+    not write a small file into every folder) and splits a partition that is
+    too large for one task into several files.
     """
-    (df.write.mode(mode)
+    (df.hint("rebalance", partition_col).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -78,6 +80,16 @@ def rewrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     remove_own_dir(spark, staging)
 
 
+def _has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{partition_col}="
+    return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(jpath))
+
+
 def write_daily(df: DataFrame, path: str, date_col: str,
                 keys: Sequence[str] | None = None,
                 order: Sequence[Column] | None = None,
@@ -106,7 +118,8 @@ def write_daily(df: DataFrame, path: str, date_col: str,
             return combine(rows)
         return keep_first(rows, [*keys], [*order, F.col("_incoming").asc()]).drop("_incoming")
 
-    if not path_exists(spark, path):
+    if not _has_partitions(spark, path, date_col):
+        # Nothing stored yet: no merge with earlier rows, no staging.
         write_partitioned(merge(incoming).select(*df.columns), path, date_col)
         return days
     stored = (spark.read.schema(df.schema).parquet(path)
@@ -193,24 +206,58 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str],
 
 
 BUCKET_COL = "_bucket"
+# Target size of one hash bucket of a keyed table, in rows.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def bucket_of(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def _layout_path(path: str) -> str:
+    return f"{path.rstrip('/')}/_layout"
+
+
+def table_buckets(spark: SparkSession, path: str) -> int | None:
+    """Bucket count recorded when a keyed table was created, or None."""
+    layout = _layout_path(path)
+    if not path_exists(spark, layout):
+        return None
+    return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
+
+
+def _buckets_for_new_table(df: DataFrame, path: str, buckets: int | None) -> int:
+    if buckets is None:
+        rows = df.count()
+        buckets = 1
+        while buckets * ROWS_PER_BUCKET < rows:
+            buckets *= 2
+    (df.sparkSession.createDataFrame([(buckets,)], "buckets int").coalesce(1)
+     .write.mode("overwrite").json(_layout_path(path)))
+    return buckets
+
+
 def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
-                        order: Sequence[Column] | None = None, buckets: int = 64,
+                        order: Sequence[Column] | None = None, buckets: int | None = None,
                         bucket_by: Sequence[str] | None = None, combine=None) -> list:
-    """Keyed table without a day column, laid out in ``buckets`` hash
-    buckets (of ``bucket_by``, default the key); a write rewrites only the
-    buckets its rows fall in.
+    """Keyed table without a day column, laid out in hash buckets (of
+    ``bucket_by``, default the key); a write rewrites only the buckets its
+    rows fall in.
+
+    The bucket count is fixed when the table is created: ``buckets`` if
+    given, else about one bucket per ``ROWS_PER_BUCKET`` rows of the first
+    write (seed a table from its full dump, or pass ``buckets``, when it is
+    expected to grow).  It is recorded in the table's ``_layout`` file.
 
     This is :func:`write_daily` with the bucket as the partition, so the same
     idempotence holds.  ``bucket_by`` must be functionally determined by the
     key (for example the user of an order).  Returns the buckets touched.
     """
-    bucket = bucket_of(list(bucket_by or keys), buckets)
+    spark = df.sparkSession
+    count = table_buckets(spark, path)
+    if count is None:
+        count = _buckets_for_new_table(df, path, buckets)
+    bucket = bucket_of(list(bucket_by or keys), count)
     return write_daily(df.withColumn(BUCKET_COL, bucket), path, BUCKET_COL,
                        keys=keys, order=order, combine=combine)
 
@@ -227,8 +274,12 @@ def read_keyed_buckets(spark: SparkSession, path: str,
     return df.drop(BUCKET_COL)
 
 
-def buckets_for(keys: DataFrame, cols: Sequence[str], buckets: int = 64) -> list:
-    """The bucket numbers that rows with these key values fall in (at most
-    ``buckets`` values, gathered on the driver for partition pruning)."""
-    return [r[0] for r in keys.select(bucket_of(list(cols), buckets).alias("b"))
+def buckets_for(keys: DataFrame, cols: Sequence[str], path: str) -> list | None:
+    """The buckets of the keyed table at ``path`` that rows with these key
+    values fall in (at most the table's bucket count, gathered on the driver
+    for partition pruning); None when the table does not exist yet."""
+    count = table_buckets(keys.sparkSession, path)
+    if count is None:
+        return None
+    return [r[0] for r in keys.select(bucket_of(list(cols), count).alias("b"))
             .distinct().collect()]
