@@ -214,16 +214,26 @@ def bucket_of(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def _layout_path(path: str) -> str:
-    return f"{path.rstrip('/')}/_layout"
+_LAYOUT = re.compile(r"^_buckets=(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def table_buckets(spark: SparkSession, path: str) -> int | None:
-    """Bucket count recorded when a keyed table was created, or None."""
-    layout = _layout_path(path)
-    if not path_exists(spark, layout):
+    """Bucket count recorded when a keyed table was created (an empty
+    ``_buckets=N`` marker file in its root), or None."""
+    if not path_exists(spark, path):
         return None
-    return int(spark.read.schema("buckets int").json(layout).first()["buckets"])
+    _, fs, jpath = _fs(spark, path)
+    for st in fs.listStatus(jpath):
+        m = _LAYOUT.match(st.getPath().getName())
+        if m:
+            return int(m.group(1))
+    return None
 
 
 def _buckets_for_new_table(df: DataFrame, path: str, buckets: int | None) -> int:
@@ -232,8 +242,9 @@ def _buckets_for_new_table(df: DataFrame, path: str, buckets: int | None) -> int
         buckets = 1
         while buckets * ROWS_PER_BUCKET < rows:
             buckets *= 2
-    (df.sparkSession.createDataFrame([(buckets,)], "buckets int").coalesce(1)
-     .write.mode("overwrite").json(_layout_path(path)))
+    jvm, fs, jpath = _fs(df.sparkSession, path)
+    fs.mkdirs(jpath)
+    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, f"_buckets={buckets}"), True).close()
     return buckets
 
 
@@ -247,7 +258,7 @@ def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
     The bucket count is fixed when the table is created: ``buckets`` if
     given, else about one bucket per ``ROWS_PER_BUCKET`` rows of the first
     write (seed a table from its full dump, or pass ``buckets``, when it is
-    expected to grow).  It is recorded in the table's ``_layout`` file.
+    expected to grow).  It is recorded in the table's root as an empty ``_buckets=N`` file.
 
     This is :func:`write_daily` with the bucket as the partition, so the same
     idempotence holds.  ``bucket_by`` must be functionally determined by the
