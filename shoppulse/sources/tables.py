@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Transport shape shared by every topic: position within a topic partition,
 # the instant the broker took the message, and the raw body.
@@ -39,3 +40,17 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A topic snapshot as a batch frame with the transport columns, spread
     over the task slots (see :func:`spread_input`)."""
     return spread_input(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name)))
+
+
+def read_days(spark: SparkSession, path: str, dates, date_col: str = "log_date",
+              schema: str | None = None) -> DataFrame:
+    """All rows of the named days of a day-partitioned table.
+
+    The filter is on the partition column, so only those days' folders are
+    listed and read.
+    """
+    import datetime as dt
+
+    days = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates]
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).where(F.col(date_col).isin(days))
