@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.operators import logs
 from shoppulse.sources.tables import read_table, read_topic
 
-# Default report day of the dashboard jobs, and the reference day for buyer
+# Default report day of the dashboard jobs, and the as-of days for buyer
 # ages of the order tables and of the live dimensions.
 REPORT_DATE = "2026-03-08"
 SALES_REPORT_DATE = "2026-02-14"
@@ -29,7 +29,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-# DuckDB reference definitions shared by the SQL checks of the log jobs: one
+# DuckDB definitions shared by the SQL checks of the log jobs: one
 # row per distinct message, its parse, and the launch rows.
 LAUNCHES_SQL = """
 msg AS (
