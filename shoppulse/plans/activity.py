@@ -253,6 +253,24 @@ SELECT 'new_mid', '新增设备',
 """
 
 
+def dau_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: active devices, and how many return the next day and seven
+    days later, with the rates."""
+    return activity.retention(launches(spark, tables_dir), (1, 7))
+
+
+DAU_RETENTION_SQL = f"""
+WITH {LAUNCHES_SQL},
+dd AS (SELECT DISTINCT mid, log_date FROM launch)
+SELECT a.log_date, count(*) AS active, count(b.mid) AS returned_1d, count(c.mid) AS returned_7d,
+       count(b.mid) / count(*) AS rate_1d, count(c.mid) / count(*) AS rate_7d
+FROM dd a
+LEFT JOIN dd b ON b.mid = a.mid AND b.log_date = a.log_date + 1
+LEFT JOIN dd c ON c.mid = a.mid AND c.log_date = a.log_date + 7
+GROUP BY a.log_date
+"""
+
+
 def dau_total_approx(spark: SparkSession, tables_dir: str,
                      date: str = REPORT_DATE) -> DataFrame:
     """Estimated distinct devices on ``date`` from a mergeable sketch."""
