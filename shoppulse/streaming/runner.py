@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.sources.tables import spread_input
+
 # Micro-batch cadence of the live jobs.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 # Process everything available, then stop: backfills, replays and tests.
@@ -19,9 +21,14 @@ def run_foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], check
     """Run ``fn(batch_frame, batch_id)`` per micro-batch under a checkpoint.
 
     A micro-batch whose write failed is replayed with the same id and the
-    same rows after a restart, so ``fn`` must be idempotent.
+    same rows after a restart, so ``fn`` must be idempotent.  A batch that
+    arrives in fewer splits than there are task slots is spread over them
+    before ``fn`` decodes it.
     """
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(fn)
+    def spread_then(batch: DataFrame, batch_id: int) -> None:
+        fn(spread_input(batch), batch_id)
+
+    writer = (df.writeStream.outputMode(output_mode).foreachBatch(spread_then)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
