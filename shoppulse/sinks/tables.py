@@ -27,6 +27,22 @@ from pyspark.sql import functions as F
 from shoppulse.session import path_exists, remove_own_dir, work_dir
 
 
+class held:
+    """Context manager that keeps a frame materialised while it is used
+    several times (listing the partitions it touches, then merging it), so
+    its input is read and decoded once; cached blocks lost with an executor
+    are recomputed from lineage."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+
+    def __enter__(self) -> DataFrame:
+        return self.df.persist()
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``.  With
@@ -104,10 +120,15 @@ def write_daily(df: DataFrame, path: str, date_col: str,
     present in ``df`` are read and rewritten.  Returns the list of days
     touched (collected to the driver -- one value per day, never rows).
     """
-    spark = df.sparkSession
     if not keys:
         df.write.mode("append").partitionBy(date_col).parquet(path)
         return []
+    with held(df) as rows:
+        return _merge_daily(rows, path, date_col, keys, order, combine)
+
+
+def _merge_daily(df: DataFrame, path: str, date_col: str, keys, order, combine) -> list:
+    spark = df.sparkSession
     days = [r[0] for r in df.select(date_col).distinct().collect()]
     if not days:
         return []
@@ -267,7 +288,14 @@ def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
     spark = df.sparkSession
     count = table_buckets(spark, path)
     if count is None:
-        count = _buckets_for_new_table(df, path, buckets)
+        with held(df) as rows:
+            count = _buckets_for_new_table(rows, path, buckets)
+            return _write_buckets(rows, path, keys, order, count, bucket_by, combine)
+    return _write_buckets(df, path, keys, order, count, bucket_by, combine)
+
+
+def _write_buckets(df: DataFrame, path: str, keys, order, count: int, bucket_by,
+                   combine) -> list:
     bucket = bucket_of(list(bucket_by or keys), count)
     return write_daily(df.withColumn(BUCKET_COL, bucket), path, BUCKET_COL,
                        keys=keys, order=order, combine=combine)

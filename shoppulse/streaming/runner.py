@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shoppulse.sinks.tables import held
 from shoppulse.sources.tables import spread_input
 
+__all__ = ["BACKFILL_TRIGGER", "DEFAULT_TRIGGER", "held", "run_file_sink", "run_foreach_batch",
+           "wait_all"]
+
 # Micro-batch cadence of the live jobs.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 # Process everything available, then stop: backfills, replays and tests.
@@ -49,21 +53,6 @@ def run_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start(path)
 
 
-class held:
-    """Context manager that keeps a frame materialised while a micro-batch
-    writes it to several places, so its input is read and decoded once; the
-    cached blocks are recomputed from lineage if an executor is lost."""
-
-    def __init__(self, df: DataFrame):
-        self.df = df
-
-    def __enter__(self) -> DataFrame:
-        return self.df.persist()
-
-    def __exit__(self, *exc) -> None:
-        self.df.unpersist()
-
-
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Block until each query stops (``availableNow`` queries stop by
     themselves once the input is consumed); re-raise a query's failure."""
