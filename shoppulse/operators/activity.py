@@ -160,15 +160,23 @@ KPI_NEW_MID = ("new_mid", "新增设备")
 
 
 def kpi_summary(launches: DataFrame, date) -> DataFrame:
-    """Two rows (id, name, value): ``dau`` and ``new_mid`` for ``date``."""
+    """Two rows (id, name, value): ``dau`` and ``new_mid`` for ``date``.
+
+    One scan and one per-device aggregation give both figures: whether the
+    device was active on ``date`` and its first day over all history.
+    """
     day = _date(date)
-    dau = dau_total(launches, day).select(
-        F.lit(KPI_DAU[0]).alias("id"), F.lit(KPI_DAU[1]).alias("name"),
-        F.col("dau").alias("value"))
-    firsts = launches.groupBy("mid").agg(F.min("log_date").alias("first_date"))
-    new = firsts.agg(F.count_if(F.col("first_date") == F.lit(day)).alias("value")).select(
-        F.lit(KPI_NEW_MID[0]).alias("id"), F.lit(KPI_NEW_MID[1]).alias("name"), "value")
-    return dau.unionByName(new)
+    per_device = launches.groupBy("mid").agg(
+        F.max((F.col("log_date") == F.lit(day)).cast("int")).alias("_active"),
+        F.min("log_date").alias("_first"))
+    totals = per_device.agg(
+        F.count_if(F.col("_active") == 1).alias("dau"),
+        F.count_if(F.col("_first") == F.lit(day)).alias("new_mid"))
+    return totals.select(F.explode(F.array(
+        F.struct(F.lit(KPI_DAU[0]).alias("id"), F.lit(KPI_DAU[1]).alias("name"),
+                 F.col("dau").alias("value")),
+        F.struct(F.lit(KPI_NEW_MID[0]).alias("id"), F.lit(KPI_NEW_MID[1]).alias("name"),
+                 F.col("new_mid").alias("value")))).alias("_kpi")).select("_kpi.*")
 
 
 def hourly_counts(first_rows: DataFrame) -> DataFrame:
