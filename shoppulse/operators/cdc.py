@@ -35,10 +35,6 @@ ODS_OPS = ("insert", "update", "bootstrap-insert")
 INSERT_ONLY_TABLES = ("order_info",)
 TOPIC_PREFIX = "ods_"
 
-CHANGE_COLUMNS = ("partition", "offset", "arrival", "version", "pos", "table", "op",
-                  "row_id", "row")
-
-
 # Envelope members the jobs read, as Variant so their JSON types stay
 # visible; ``old``, ``sql`` and column type lists are skipped by the parser.
 # Texts that are not a JSON object land in the corrupt-record column.

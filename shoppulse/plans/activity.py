@@ -13,7 +13,6 @@ over the raw tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoppulse.operators import activity, logs, sketches
 from shoppulse.plans.common import LAUNCHES_SQL, REPORT_DATE, app_log, launches

@@ -31,7 +31,8 @@ def archive_logs(messages: DataFrame, path: str, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery | None:
     """Append raw bodies as text files under ``ingest_date=YYYY-MM-DD``.
 
-    Appends only: an earlier day is never rewritten.  A batch frame should
+    Appends only: an earlier day is never rewritten.  A batch is rebalanced
+    by day first, so each day gets few, full files.  A batch frame should
     hold each message once (see ``distinct_messages``); a stream is
     de-duplicated by the caller.  Returns the streaming query for a stream.
     """
@@ -41,8 +42,8 @@ def archive_logs(messages: DataFrame, path: str, checkpoint: str | None = None,
                   .option("lineSep", ARCHIVE_LINE_SEP).partitionBy("ingest_date")
                   .option("checkpointLocation", checkpoint))
         return writer.trigger(**(trigger or {"availableNow": True})).start(path)
-    (rows.write.mode("append").option("lineSep", ARCHIVE_LINE_SEP)
-     .partitionBy("ingest_date").text(path))
+    (rows.hint("rebalance", "ingest_date").write.mode("append")
+     .option("lineSep", ARCHIVE_LINE_SEP).partitionBy("ingest_date").text(path))
     return None
 
 
@@ -60,7 +61,7 @@ def write_topics(df: DataFrame, path: str, checkpoint: str | None = None,
         writer = (df.writeStream.format(fmt).outputMode("append").partitionBy("topic")
                   .option("checkpointLocation", checkpoint))
         return writer.trigger(**(trigger or {"availableNow": True})).start(path)
-    df.write.mode("append").partitionBy("topic").format(fmt).save(path)
+    df.hint("rebalance", "topic").write.mode("append").partitionBy("topic").format(fmt).save(path)
     return None
 
 

@@ -58,13 +58,6 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
      .partitionBy(partition_col).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def in_days(col: str, days: list) -> Column:
     """Membership in a list of partition values that may include NULL (the
     partition of rows whose day is unknown)."""

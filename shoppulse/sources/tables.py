@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 # the instant the broker took the message, and the raw body.
 TOPIC_SCHEMA = "`partition` int, `offset` bigint, arrival timestamp, value string"
 
-TOPICS = ("app_log", "canal_feed", "maxwell_feed")
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

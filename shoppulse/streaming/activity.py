@@ -27,9 +27,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from shoppulse.functions import timecols as T
 from shoppulse.operators import activity, logs
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import (BUCKET_COL, read_keyed_buckets, write_daily,
+from shoppulse.sinks.tables import (BUCKET_COL, held, read_keyed_buckets, write_daily,
                                     write_keyed_buckets, write_partitioned)
-from shoppulse.streaming.runner import held, run_file_sink, run_foreach_batch
+from shoppulse.streaming.runner import run_file_sink, run_foreach_batch
 
 DAY_TABLE_ORDER = ("ts", "arrival", "partition", "offset")
 ARRIVAL_ORDER = ("arrival", "partition", "offset")

@@ -7,11 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoppulse.sinks.tables import held
 from shoppulse.sources.tables import spread_input
 
-__all__ = ["BACKFILL_TRIGGER", "DEFAULT_TRIGGER", "held", "run_file_sink", "run_foreach_batch",
-           "wait_all"]
 
 # Micro-batch cadence of the live jobs.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}

@@ -181,8 +181,11 @@ def test_first_seen_pieces_equal_a_rebuild(spark, tables_dir, scratch):
     path, ck = f"{scratch}/first_seen", f"{scratch}/ck"
     run_twice(tables_dir, "app_log", scratch, lambda: [live.run_first_seen(
         stream_of(spark, f"{scratch}/landing"), path, ck, BACKFILL_TRIGGER)])
-    from shoppulse.plans.activity import DEVICE_FIRST_SEEN_SQL
-    assert_same(live.read_first_seen(spark, path), duck(tables_dir), DEVICE_FIRST_SEEN_SQL)
+    from shoppulse.operators.activity import new_devices_from_first_seen
+    from shoppulse.plans.activity import DEVICE_FIRST_SEEN_SQL, NEW_DEVICES_SQL
+    first_seen = live.read_first_seen(spark, path)
+    assert_same(first_seen, duck(tables_dir), DEVICE_FIRST_SEEN_SQL)
+    assert_same(new_devices_from_first_seen(first_seen), duck(tables_dir), NEW_DEVICES_SQL)
 
 
 def test_first_seen_replayed_piece_changes_nothing(spark, tables_dir, scratch):
