@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def instant_millis(ts: Column) -> Column:
 def hours_of_day() -> list[str]:
     """The 24 two-digit hour labels."""
     return [f"{h:02d}" for h in range(24)]
+
+
+def as_date(value) -> dt.date:
+    """A date parameter given as ``yyyy-MM-dd`` text or as a date."""
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value

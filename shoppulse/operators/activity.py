@@ -19,9 +19,6 @@ from shoppulse.functions import timecols as T
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
 
 
-def _date(value) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
-
 
 def first_launches(launches: DataFrame, by: str = "event_time",
                    tie_break: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
@@ -55,7 +52,7 @@ def device_days(launches: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def dau_total(launches: DataFrame, date) -> DataFrame:
     """One row ``dau``: distinct devices with a launch on ``date`` (0 if none)."""
-    return (launches.where(F.col("log_date") == F.lit(_date(date)))
+    return (launches.where(F.col("log_date") == F.lit(T.as_date(date)))
             .agg(F.count_distinct("mid").alias("dau")))
 
 
@@ -64,7 +61,7 @@ def dau_by_hour(launches: DataFrame, date, tz: str = "UTC") -> DataFrame:
 
     Hours without devices are absent; the counts sum to :func:`dau_total`.
     """
-    day = launches.where(F.col("log_date") == F.lit(_date(date)))
+    day = launches.where(F.col("log_date") == F.lit(T.as_date(date)))
     return (device_days(day, tz).groupBy("log_hour")
             .agg(F.count("*").alias("dau")))
 
@@ -73,7 +70,7 @@ def dau_day_over_day(launches: DataFrame, date, tz: str = "UTC") -> DataFrame:
     """(log_hour, today, yesterday) for ``date`` and the calendar day before,
     from one scan and one aggregation; only hours where either day has a
     first launch appear."""
-    today = _date(date)
+    today = T.as_date(date)
     yesterday = today - dt.timedelta(days=1)
     two_days = launches.where(F.col("log_date").isin(today, yesterday))
     return (device_days(two_days, tz).groupBy("log_hour").agg(
@@ -165,7 +162,7 @@ def kpi_summary(launches: DataFrame, date) -> DataFrame:
     One scan and one per-device aggregation give both figures: whether the
     device was active on ``date`` and its first day over all history.
     """
-    day = _date(date)
+    day = T.as_date(date)
     per_device = launches.groupBy("mid").agg(
         F.max((F.col("log_date") == F.lit(day)).cast("int")).alias("_active"),
         F.min("log_date").alias("_first"))

@@ -30,7 +30,7 @@ def canal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.select("partition", "offset", "version", "pos", "table", "op", "row_id", "data")
 
 
-_CANAL_SQL = """
+CANAL_ROWS_SQL = """
 cb AS (
   SELECT "partition", "offset", arrival,
          CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
@@ -57,7 +57,7 @@ canal AS (
 )
 """
 
-_MAXWELL_SQL = """
+MAXWELL_ROWS_SQL = """
 mb AS (
   SELECT "partition", "offset", arrival,
          CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j
@@ -76,7 +76,7 @@ maxwell AS (
 """
 
 CANAL_CHANGES_SQL = f"""
-WITH {_CANAL_SQL}
+WITH {CANAL_ROWS_SQL}
 SELECT "partition", "offset", version, pos, "table", op,
        json_extract_string(r, '$.id') AS row_id, CAST(r AS VARCHAR) AS data
 FROM canal
@@ -90,7 +90,7 @@ def maxwell_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MAXWELL_CHANGES_SQL = f"""
-WITH {_MAXWELL_SQL}
+WITH {MAXWELL_ROWS_SQL}
 SELECT "partition", "offset", version, "table", op,
        json_extract_string(r, '$.id') AS row_id, CAST(r AS VARCHAR) AS data
 FROM maxwell
@@ -104,7 +104,7 @@ def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "row_id", "version", "pos", "partition", "offset", "data")
 
 
-_ROUTE_FILTER = """
+ROUTE_FILTER_SQL = """
   "table" IN ('order_info', 'order_detail', 'user_info', 'base_province', 'base_category3',
               'sku_info', 'spu_info', 'base_trademark')
   AND op IN ('insert', 'update', 'bootstrap-insert')
@@ -112,10 +112,10 @@ _ROUTE_FILTER = """
 """
 
 ROUTE_CHANGES_SQL = f"""
-WITH {_CANAL_SQL}
+WITH {CANAL_ROWS_SQL}
 SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, version, pos,
        "partition", "offset", CAST(r AS VARCHAR) AS data
-FROM canal WHERE {_ROUTE_FILTER}
+FROM canal WHERE {ROUTE_FILTER_SQL}
 """
 
 
@@ -161,7 +161,7 @@ SELECT * FROM m WHERE reason IS NOT NULL
 """
 
 
-def _user_labels_sql(src: str, as_of: str) -> str:
+def user_labels_sql(src: str, as_of: str) -> str:
     return f"""
     SELECT *, CASE
         WHEN age IS NULL THEN NULL
@@ -192,7 +192,7 @@ def user_dimension(spark: SparkSession, tables_dir: str,
 
 
 USER_DIMENSION_SQL = f"""
-WITH {_CANAL_SQL},
+WITH {CANAL_ROWS_SQL},
 u AS (
   SELECT version, pos, CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
          json_extract_string(r, '$.user_level') AS user_level,
@@ -201,7 +201,7 @@ u AS (
   FROM canal WHERE "table" = 'user_info' AND op IN ('insert', 'update')
 )
 SELECT version, pos, id, user_level, birthday, gender, age_group, gender_name
-FROM ({_user_labels_sql('u', DIMENSION_AS_OF)})
+FROM ({user_labels_sql('u', DIMENSION_AS_OF)})
 WHERE birthday IS NOT NULL
 """
 
@@ -227,7 +227,7 @@ def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROVINCE_DIMENSION_SQL = f"""
-WITH {_CANAL_SQL}, {_MAXWELL_SQL},
+WITH {CANAL_ROWS_SQL}, {MAXWELL_ROWS_SQL},
 p AS (
   SELECT 0 AS feed, version, pos, "offset", r FROM canal
   WHERE "table" = 'base_province' AND op IN ('insert', 'update')
@@ -254,7 +254,7 @@ def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 UPSERT_DIMENSION_SQL = f"""
-WITH {_MAXWELL_SQL},
+WITH {MAXWELL_ROWS_SQL},
 u AS (
   SELECT CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
          json_extract_string(r, '$.user_level') AS user_level,
@@ -287,7 +287,7 @@ def user_dimension_merge(spark: SparkSession, tables_dir: str,
 
 
 USER_DIMENSION_MERGE_SQL = f"""
-WITH {_CANAL_SQL},
+WITH {CANAL_ROWS_SQL},
 ch AS (
   SELECT CAST(json_extract_string(r, '$.id') AS BIGINT) AS id, version, pos, "offset", op, r
   FROM canal WHERE "table" = 'user_info' AND op IN ('insert', 'update')
@@ -312,7 +312,7 @@ m AS (
   GROUP BY id HAVING bool_or(creates)
 )
 SELECT id, user_level, birthday, gender, age_group, gender_name
-FROM ({_user_labels_sql('m', DIMENSION_AS_OF)})
+FROM ({user_labels_sql('m', DIMENSION_AS_OF)})
 WHERE birthday IS NOT NULL
 """
 
@@ -327,7 +327,7 @@ def users_by_age_band(spark: SparkSession, tables_dir: str,
 
 USERS_BY_AGE_BAND_SQL = f"""
 SELECT age_group, count(*) AS users
-FROM ({_user_labels_sql('user_info', ORDER_AGE_AS_OF)})
+FROM ({user_labels_sql('user_info', ORDER_AGE_AS_OF)})
 GROUP BY age_group
 """
 
@@ -379,6 +379,6 @@ skus_merged AS (
 """
 
 SKU_DIMENSION_MERGE_SQL = f"""
-WITH {_CANAL_SQL}, {SKU_MERGE_CTE_SQL}
+WITH {CANAL_ROWS_SQL}, {SKU_MERGE_CTE_SQL}
 SELECT * FROM skus_merged
 """

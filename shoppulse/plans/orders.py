@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators import orders as O
-from shoppulse.plans.changes import _CANAL_SQL, _MAXWELL_SQL, canal_feed_changes, maxwell_feed_changes
-from shoppulse.plans.changes import _user_labels_sql
+from shoppulse.plans.changes import (CANAL_ROWS_SQL, MAXWELL_ROWS_SQL, canal_feed_changes,
+                                     maxwell_feed_changes, user_labels_sql)
 from shoppulse.plans.common import ORDER_AGE_AS_OF, table
 from shoppulse.session import work_dir
 from shoppulse.sinks.tables import write_partitioned
@@ -34,7 +34,7 @@ def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.one_per_id(decoded.where(F.col("_ok"))).select(*O.ORDER_COLUMNS)
 
 
-def _orders_sql(src: str) -> str:
+def orders_sql(src: str) -> str:
     ts = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
     amounts = ",\n".join(
         f"TRY_CAST(json_extract_string(r, '$.{c}') AS DECIMAL(16,2)) AS {c}"
@@ -58,13 +58,13 @@ def _orders_sql(src: str) -> str:
     """
 
 
-_ORDERS_OK = ("id IS NOT NULL AND user_id IS NOT NULL AND create_time IS NOT NULL AND "
+ORDERS_OK_SQL = ("id IS NOT NULL AND user_id IS NOT NULL AND create_time IS NOT NULL AND "
               + " AND ".join(f"{c} IS NOT NULL" for c in O.AMOUNT_COLUMNS))
 
 ORDER_FACTS_SQL = f"""
-WITH {_MAXWELL_SQL},
+WITH {MAXWELL_ROWS_SQL},
 o AS (SELECT r FROM maxwell WHERE "table" = 'order_info' AND op = 'insert')
-SELECT DISTINCT * FROM ({_orders_sql('o')}) WHERE {_ORDERS_OK}
+SELECT DISTINCT * FROM ({orders_sql('o')}) WHERE {ORDERS_OK_SQL}
 """
 
 
@@ -92,13 +92,13 @@ LINES_OK_SQL = ("id IS NOT NULL AND order_id IS NOT NULL AND sku_id IS NOT NULL
                 "AND sku_num IS NOT NULL AND order_price IS NOT NULL")
 
 ORDER_LINE_FACTS_SQL = f"""
-WITH {_CANAL_SQL}, l AS ({FEED_LINES_SQL})
+WITH {CANAL_ROWS_SQL}, l AS ({FEED_LINES_SQL})
 SELECT DISTINCT * FROM l WHERE {LINES_OK_SQL}
 """
 
 FEED_ORDERS_SQL = f"""
 fo_all AS (
-  {_orders_sql("canal WHERE \"table\" = 'order_info' AND op = 'insert'")}
+  {orders_sql("canal WHERE \"table\" = 'order_info' AND op = 'insert'")}
 ),
 fo AS (SELECT DISTINCT ON (id) * FROM fo_all WHERE id IS NOT NULL)
 """
@@ -141,7 +141,7 @@ def order_with_user(spark: SparkSession, tables_dir: str,
                                                     "user_gender")
 
 
-_USERS_LABELLED_SQL = f"ul AS ({_user_labels_sql('user_info', ORDER_AGE_AS_OF)})"
+_USERS_LABELLED_SQL = f"ul AS ({user_labels_sql('user_info', ORDER_AGE_AS_OF)})"
 
 ORDER_WITH_USER_SQL = f"""
 WITH {_USERS_LABELLED_SQL}
@@ -209,7 +209,7 @@ def user_first_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 USER_FIRST_ORDER_STATE_SQL = f"""
-WITH {_CANAL_SQL},
+WITH {CANAL_ROWS_SQL},
 fo AS (
   SELECT TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
          TRY_CAST(json_extract_string(r, '$.user_id') AS BIGINT) AS user_id,

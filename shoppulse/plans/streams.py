@@ -175,17 +175,17 @@ SELECT log_date, log_hour, count(*) AS dau FROM f GROUP BY log_date, log_hour
 """
 
 CANAL_ODS_SPLIT_SQL = f"""
-WITH {batch_changes._CANAL_SQL}
+WITH {batch_changes.CANAL_ROWS_SQL}
 SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, version, pos,
        CAST(r AS VARCHAR) AS data
-FROM canal WHERE {batch_changes._ROUTE_FILTER}
+FROM canal WHERE {batch_changes.ROUTE_FILTER_SQL}
 """
 
 MAXWELL_ODS_SPLIT_SQL = f"""
-WITH {batch_changes._MAXWELL_SQL}
+WITH {batch_changes.MAXWELL_ROWS_SQL}
 SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, version,
        CAST(r AS VARCHAR) AS data
-FROM maxwell WHERE {batch_changes._ROUTE_FILTER}
+FROM maxwell WHERE {batch_changes.ROUTE_FILTER_SQL}
 """
 
 
@@ -207,24 +207,24 @@ ulatest AS (
 
 
 DIMENSION_SYNC_SQL = f"""
-WITH {batch_changes._CANAL_SQL}, {_latest_users_sql('canal', "'insert', 'update'")}
+WITH {batch_changes.CANAL_ROWS_SQL}, {_latest_users_sql('canal', "'insert', 'update'")}
 SELECT id, user_level, birthday, gender, age_group, gender_name
-FROM ({batch_changes._user_labels_sql('ulatest', DIMENSION_AS_OF)})
+FROM ({batch_changes.user_labels_sql('ulatest', DIMENSION_AS_OF)})
 WHERE birthday IS NOT NULL
 """
 
 MAXWELL_DIMENSION_SYNC_SQL = f"""
-WITH {batch_changes._MAXWELL_SQL},
+WITH {batch_changes.MAXWELL_ROWS_SQL},
 {_latest_users_sql('maxwell', "'insert', 'update', 'bootstrap-insert'")}
 SELECT id, user_level, birthday, gender, age_group, gender_name
-FROM ({batch_changes._user_labels_sql('ulatest', DIMENSION_AS_OF)})
+FROM ({batch_changes.user_labels_sql('ulatest', DIMENSION_AS_OF)})
 WHERE birthday IS NOT NULL
 """
 
 ORDER_DECODE_STREAM_SQL = f"""
-WITH {batch_changes._CANAL_SQL}, {batch_orders.FEED_ORDERS_SQL}
+WITH {batch_changes.CANAL_ROWS_SQL}, {batch_orders.FEED_ORDERS_SQL}
 SELECT * FROM fo
-WHERE {batch_orders._ORDERS_OK}
+WHERE {batch_orders.ORDERS_OK_SQL}
 """
 
 _CURRENT_USERS_SQL = f"""
@@ -238,7 +238,7 @@ ucur AS (
 """
 
 ORDER_WIDE_STREAM_SQL = f"""
-WITH {batch_changes._CANAL_SQL}, {batch_orders.FEED_ORDERS_SQL}, {_CURRENT_USERS_SQL},
+WITH {batch_changes.CANAL_ROWS_SQL}, {batch_orders.FEED_ORDERS_SQL}, {_CURRENT_USERS_SQL},
 allo AS (
   SELECT id, user_id, create_time FROM order_info
   UNION ALL SELECT id, user_id, create_time FROM fo
@@ -247,7 +247,7 @@ f AS (
   SELECT user_id, arg_min(id, (create_time, id)) AS first_id FROM allo
   WHERE user_id IS NOT NULL AND create_time IS NOT NULL GROUP BY user_id
 ),
-ul AS ({batch_changes._user_labels_sql('ucur', DIMENSION_AS_OF)})
+ul AS ({batch_changes.user_labels_sql('ucur', DIMENSION_AS_OF)})
 SELECT o.id, o.user_id, o.create_time, coalesce(o.id = f.first_id, false) AS is_first_order,
        p.name AS province_name, p.area_code AS province_area_code,
        p.iso_code AS province_iso_code,
@@ -259,7 +259,7 @@ LEFT JOIN ul ON o.user_id = ul.id
 """
 
 SALE_DETAIL_STREAM_SQL = f"""
-WITH {batch_changes._CANAL_SQL}, {batch_orders.FEED_ORDERS_SQL}, {_CURRENT_USERS_SQL},
+WITH {batch_changes.CANAL_ROWS_SQL}, {batch_orders.FEED_ORDERS_SQL}, {_CURRENT_USERS_SQL},
 {batch_changes.SKU_MERGE_CTE_SQL},
 fl AS ({batch_orders.FEED_LINES_SQL}),
 lines_all AS (

@@ -257,3 +257,17 @@ def test_sketch_counts_ignore_repeats(spark):
     est = sketches.dau_estimate(launches, "2024-03-01").first().dau_estimate
     assert abs(est - 50) <= 50 * 0.05
     assert sketches.dau_estimate(launches, "2024-03-02").first().dau_estimate == 0.0
+
+
+def test_sales_day_filter_ignores_the_session_zone(spark):
+    rows = [(1, dt.datetime(2026, 2, 14, 0, 30)), (2, dt.datetime(2026, 2, 13, 23, 30)),
+            (3, dt.datetime(2026, 2, 14, 23, 59, 59))]
+    orders_df = spark.createDataFrame(
+        [(i, t.isoformat(sep=" ")) for i, t in rows], "id bigint, t string").select(
+        "id", F.col("t").cast("timestamp_ntz").alias("create_time"))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        ids = sorted(r.id for r in sales.orders_on(orders_df, "2026-02-14").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ids == [1, 3]
