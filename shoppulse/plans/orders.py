@@ -229,3 +229,42 @@ SELECT user_id, arg_min(id, (create_time, id)) AS first_order_id,
 FROM a WHERE user_id IS NOT NULL AND create_time IS NOT NULL
 GROUP BY user_id
 """
+
+
+def order_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders created, paid and deleted per creation day, with the Canal
+    feed's order changes applied to the order table."""
+    changes = canal_feed_changes(spark, tables_dir).where(F.col("table") == "order_info")
+    return O.status_funnel(table(spark, tables_dir, "order_info"), changes)
+
+
+ORDER_STATUS_FUNNEL_SQL = f"""
+WITH {CANAL_ROWS_SQL},
+ch AS (
+  SELECT TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) AS id, version, pos, "offset", op, r
+  FROM canal WHERE "table" = 'order_info'
+),
+cur AS (
+  SELECT id, 0 AS src, NULL::BIGINT AS version, 0 AS pos, NULL::BIGINT AS "offset",
+         true AS creates, true AS hs, order_status, true AS hc, create_time
+  FROM order_info
+  UNION ALL
+  SELECT id, 1, version, pos, "offset", op = 'insert',
+         json_exists(r, '$.order_status'), json_extract_string(r, '$.order_status'),
+         json_exists(r, '$.create_time'),
+         TRY_CAST(json_extract_string(r, '$.create_time') AS TIMESTAMP)
+  FROM ch WHERE op IN ('insert', 'update')
+),
+merged AS (
+  SELECT id,
+    arg_max_null(order_status, (src, version, pos, "offset")) FILTER (WHERE hs) AS order_status,
+    arg_max_null(create_time, (src, version, pos, "offset")) FILTER (WHERE hc) AS create_time
+  FROM cur WHERE id IS NOT NULL GROUP BY id HAVING bool_or(creates)
+),
+gone AS (SELECT DISTINCT id FROM ch WHERE op = 'delete' AND id IS NOT NULL)
+SELECT CAST(m.create_time AS DATE) AS dt, count(*) AS created,
+       count(*) FILTER (WHERE g.id IS NULL AND m.order_status >= '1002') AS paid,
+       count(g.id) AS deleted
+FROM merged m LEFT JOIN gone g ON m.id = g.id
+GROUP BY 1
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("order_with_user", O.order_with_user, O.ORDER_WITH_USER_SQL),
     ("order_wide", O.order_wide, O.ORDER_WIDE_SQL),
     ("user_first_order_state", O.user_first_order_state, O.USER_FIRST_ORDER_STATE_SQL),
+    ("order_status_funnel", O.order_status_funnel, O.ORDER_STATUS_FUNNEL_SQL),
     ("sale_detail", S.sale_detail, S.SALE_DETAIL_SQL),
     ("search_sales", S.search_sales, S.SEARCH_SALES_SQL),
     ("buyer_mix", S.buyer_mix, S.BUYER_MIX_SQL),
