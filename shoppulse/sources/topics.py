@@ -28,12 +28,17 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 def read_topics(spark: SparkSession, bootstrap: str, topics: Iterable[str],
                 start: Mapping[str, Mapping[int, int]] | None = None,
-                options: Mapping[str, str] | None = None) -> DataFrame:
+                options: Mapping[str, str] | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """One stream over several Kafka topics (an implicit UNION ALL).
 
     ``start`` maps topic -> partition -> first offset to read; topics or
     partitions it leaves out start from the latest offset.  Positions after
     the first run live in the query's checkpoint, not here.
+    ``min_partitions`` splits large topic partitions into more tasks per
+    micro-batch (Kafka's ``minPartitions``), so decoding is spread over the
+    cluster without a shuffle when there are fewer topic partitions than
+    task slots.
     """
     import json
 
@@ -45,6 +50,8 @@ def read_topics(spark: SparkSession, bootstrap: str, topics: Iterable[str],
             {t: {str(p): int(o) for p, o in parts.items()} for t, parts in start.items()}))
     else:
         reader = reader.option("startingOffsets", "latest")
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return _from_kafka(reader.load())
