@@ -13,8 +13,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.operators.joins import broadcast_if_bounded
 from shoppulse.sources.tables import TOPIC_SCHEMA
 
+# Upper bound on the partitions of one topic, for broadcasting positions.
+MAX_TOPIC_PARTITIONS = 100_000
+
 
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
@@ -87,11 +91,13 @@ def from_offsets(messages: DataFrame, start: Mapping[int, int] | DataFrame) -> D
 
     ``start`` is either a mapping partition -> first offset or a frame with
     columns ``partition, start_offset``.  Partitions without a start are read
-    from the beginning.  The frame form is joined (a broadcast of one row per
-    topic partition); a mapping becomes a column expression.
+    from the beginning.  The frame form is joined, broadcast once it is
+    checked to hold at most one row per plausible topic partition; a mapping
+    becomes a column expression.
     """
     if isinstance(start, DataFrame):
-        joined = messages.join(F.broadcast(start), "partition", "left")
+        positions = broadcast_if_bounded(start, MAX_TOPIC_PARTITIONS)
+        joined = messages.join(positions, "partition", "left")
         return joined.where(F.col("start_offset").isNull()
                             | (F.col("offset") >= F.col("start_offset"))).drop("start_offset")
     if not start:

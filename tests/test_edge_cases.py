@@ -271,3 +271,14 @@ def test_sales_day_filter_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ids == [1, 3]
+
+
+def test_replay_from_positions_as_map_or_frame(spark):
+    from shoppulse.sources.topics import from_offsets
+    rows = [(p, o, dt.datetime(2024, 1, 1, tzinfo=UTC), "x") for p in (0, 1) for o in range(5)]
+    msgs = spark.createDataFrame(rows, "`partition` int, `offset` bigint, arrival timestamp, "
+                                       "value string")
+    starts = spark.createDataFrame([(0, 3)], "`partition` int, start_offset bigint")
+    by_map = sorted((r.partition, r.offset) for r in from_offsets(msgs, {0: 3}).collect())
+    by_frame = sorted((r.partition, r.offset) for r in from_offsets(msgs, starts).collect())
+    assert by_map == by_frame == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
