@@ -82,10 +82,11 @@ def fill_hours(spark: SparkSession, hourly: DataFrame, value_cols: list[str],
                hour_col: str = "log_hour") -> DataFrame:
     """Align an hourly series to the 24 hours ``00``..``23``, 0 for gaps.
 
-    Both sides hold at most 24 rows, so the hour grid is broadcast.
+    The series holds at most one row per hour label, so it is broadcast to
+    the 24-row hour grid.
     """
     grid = spark.createDataFrame([(h,) for h in T.hours_of_day()], f"{hour_col} string")
-    joined = F.broadcast(grid).join(hourly, hour_col, "left")
+    joined = grid.join(F.broadcast(hourly), hour_col, "left")
     return joined.select(hour_col, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in value_cols]).orderBy(hour_col)
 
