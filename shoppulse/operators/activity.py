@@ -125,19 +125,17 @@ def retention(launches: DataFrame, gaps: tuple[int, ...] = (1, 7)) -> DataFrame:
     """(log_date, active, returned_<g>d, rate_<g>d for each gap g): devices
     active on a day and how many of them are active again g days later.
 
-    No self-join: every launch is also filed under the days ``g`` days
-    before it, then one aggregation per (mid, day) tells whether the device
+    No self-join and one scan: every launch is also filed under the days
+    ``g`` days before it, then one aggregation per (mid, day) tells whether the device
     was active that day and on each later day.  Map-side combine reduces a
     hot device to one row per day and task.  Days whose later day lies
     beyond the data count 0 returns.
     """
-    marks = [launches.select("mid", "log_date", F.lit(0).alias("_gap"))]
-    for g in gaps:
-        marks.append(launches.select("mid", F.date_sub("log_date", g).alias("log_date"),
-                                     F.lit(g).alias("_gap")))
-    rows = marks[0]
-    for m in marks[1:]:
-        rows = rows.unionByName(m)
+    marks = F.array(*[F.struct(F.lit(g).alias("_gap"),
+                               F.date_sub("log_date", g).alias("log_date"))
+                      for g in (0, *gaps)])
+    rows = launches.select("mid", F.explode(marks).alias("_m")).select(
+        "mid", "_m.log_date", "_m._gap")
     per_device = rows.groupBy("mid", "log_date").agg(
         F.max((F.col("_gap") == 0).cast("int")).alias("_active"),
         *[F.max((F.col("_gap") == g).cast("int")).alias(f"_r{g}") for g in gaps])
