@@ -18,6 +18,8 @@ folder; restarting on the same checkpoint resumes where it stopped.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,13 +95,31 @@ def read_dau_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*logs.LAUNCH_COLUMNS)
 
 
+# Shortest delay that still spans a whole local day plus a zone offset.
+MIN_DEDUP_HOURS = 25
+
+_DELAY = re.compile(r"^\s*(\d+)\s*(second|minute|hour|day)s?\s*$")
+_UNIT_HOURS = {"second": 1 / 3600, "minute": 1 / 60, "hour": 1, "day": 24}
+
+
+def delay_hours(delay: str) -> float:
+    """Hours in a delay written like ``48 hours`` or ``2 days``."""
+    m = _DELAY.match(delay.lower())
+    if not m:
+        raise ValueError(f"delay must look like '48 hours', not {delay!r}")
+    return int(m.group(1)) * _UNIT_HOURS[m.group(2)]
+
+
 def dedup_launches(launches: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """First arriving launch per (mid, log_date) across micro-batches.
 
     Launches more than ``delay`` behind the largest event time seen in
     earlier batches are dropped; state of a pair expires once the watermark
-    passes it.
+    passes it.  ``delay`` must be at least 25 hours, so a day's state lives
+    until that day is over in every zone.
     """
+    if delay_hours(delay) < MIN_DEDUP_HOURS:
+        raise ValueError(f"delay {delay!r} is shorter than {MIN_DEDUP_HOURS} hours")
     return (launches.withWatermark("event_time", delay)
             .dropDuplicatesWithinWatermark(["mid", "log_date"]))
 

@@ -282,3 +282,14 @@ def test_replay_from_positions_as_map_or_frame(spark):
     by_map = sorted((r.partition, r.offset) for r in from_offsets(msgs, {0: 3}).collect())
     by_frame = sorted((r.partition, r.offset) for r in from_offsets(msgs, starts).collect())
     assert by_map == by_frame == [(0, 3), (0, 4)] + [(1, o) for o in range(5)]
+
+
+def test_dedup_delay_must_cover_a_day(spark):
+    from shoppulse.streaming.activity import dedup_launches, delay_hours
+    launches = logs.launch_facts(messages(spark, [launch()]))
+    assert delay_hours("2 days") == 48 and delay_hours("25 hours") == 25
+    with pytest.raises(ValueError):
+        dedup_launches(launches, "24 hours")
+    with pytest.raises(ValueError):
+        dedup_launches(launches, "soon")
+    assert "mid" in dedup_launches(launches, "25 hours").columns
