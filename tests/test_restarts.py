@@ -32,7 +32,7 @@ def land_slices(tables_dir: str, topic: str, folder: str, first: int, last: int)
     arrival order) as separate files, oldest first."""
     os.makedirs(folder, exist_ok=True)
     con = duckdb.connect()
-    table = con.execute(
+    table = con.sql(
         f"SELECT * FROM read_parquet('{tables_dir}/{topic}.parquet') "
         f"ORDER BY arrival, \"partition\", \"offset\"").to_arrow_table()
     size = -(-table.num_rows // SLICES)
