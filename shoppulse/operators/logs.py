@@ -95,7 +95,7 @@ def _launch_candidates(messages: DataFrame, tz: str) -> DataFrame:
     ).where(F.col("_is_start"))
 
 
-def launch_facts(messages: DataFrame, tz: str = "UTC") -> DataFrame:
+def launch_facts(messages: DataFrame, tz: str = "UTC", on_error: str = "quarantine") -> DataFrame:
     """Typed launch rows from app log messages.
 
     Columns: the transport columns of the input (except ``value``), then
@@ -104,9 +104,23 @@ def launch_facts(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     ``tz``.  Copies of one message give identical rows; use
     :func:`distinct_messages` first where messages are counted.
     Stateless; works on a stream.
+
+    ``on_error="quarantine"`` (the default) leaves start messages without a
+    valid ``mid`` or ``ts`` out (see :func:`launch_quarantine`);
+    ``on_error="fail"`` makes the job fail on the first such message.
     """
     keep = [c for c in messages.columns if c != "value"]
-    cand = _launch_candidates(messages, tz).where(F.col("_mid_ok") & F.col("_ts_ok"))
+    cand = _launch_candidates(messages, tz)
+    if on_error == "fail":
+        # The check sits in the filter, ahead of the validity test, so it
+        # sees every start message (an unused column would be pruned).
+        ok = F.col("_mid_ok") & F.col("_ts_ok")
+        cand = cand.where(F.assert_true(
+            ok, F.concat(F.lit("undecodable start message at offset "),
+                         F.col("offset").cast("string"))).isNull())
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    cand = cand.where(F.col("_mid_ok") & F.col("_ts_ok"))
     wall = T.epoch_ms_to_local(F.col("ts"), tz)
     return cand.select(
         *keep,

@@ -293,3 +293,15 @@ def test_dedup_delay_must_cover_a_day(spark):
     with pytest.raises(ValueError):
         dedup_launches(launches, "soon")
     assert "mid" in dedup_launches(launches, "25 hours").columns
+
+
+def test_launch_decoding_can_fail_fast(spark):
+    from pyspark.errors import PySparkException
+    good = messages(spark, [launch()])
+    assert logs.launch_facts(good, on_error="fail").count() == 1
+    bad = messages(spark, [launch(), launch(ts="1609778531000")])
+    assert logs.launch_facts(bad).count() == 1
+    with pytest.raises((PySparkException, Exception)):
+        logs.launch_facts(bad, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        logs.launch_facts(bad, on_error="ignore")
