@@ -28,10 +28,12 @@ def feed_orders(changes: DataFrame, op: str = "insert") -> DataFrame:
     return O.decode_orders(changes.where((F.col("table") == "order_info") & (F.col("op") == op)))
 
 
-def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed new orders from the Maxwell feed, one row per order id."""
+def order_facts(spark: SparkSession, tables_dir: str,
+                on_error: str = "quarantine") -> DataFrame:
+    """Typed new orders from the Maxwell feed, one row per order id;
+    undecodable orders are left out, or fail the job with ``on_error="fail"``."""
     decoded = feed_orders(maxwell_feed_changes(spark, tables_dir))
-    return O.one_per_id(decoded.where(F.col("_ok"))).select(*O.ORDER_COLUMNS)
+    return O.one_per_id(O.handle_errors(decoded, on_error, "order")).select(*O.ORDER_COLUMNS)
 
 
 def orders_sql(src: str) -> str:
@@ -68,12 +70,14 @@ SELECT DISTINCT * FROM ({orders_sql('o')}) WHERE {ORDERS_OK_SQL}
 """
 
 
-def order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed new order lines from the Canal feed, one row per line id."""
+def order_line_facts(spark: SparkSession, tables_dir: str,
+                     on_error: str = "quarantine") -> DataFrame:
+    """Typed new order lines from the Canal feed, one row per line id;
+    undecodable lines are left out, or fail the job with ``on_error="fail"``."""
     ch = canal_feed_changes(spark, tables_dir)
     lines = O.decode_order_lines(ch.where((F.col("table") == "order_detail")
                                           & (F.col("op") == "insert")))
-    return O.one_per_id(lines.where(F.col("_ok"))).select(*O.LINE_COLUMNS)
+    return O.one_per_id(O.handle_errors(lines, on_error, "order line")).select(*O.LINE_COLUMNS)
 
 
 FEED_LINES_SQL = """

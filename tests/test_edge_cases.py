@@ -305,3 +305,14 @@ def test_launch_decoding_can_fail_fast(spark):
         logs.launch_facts(bad, on_error="fail").collect()
     with pytest.raises(ValueError):
         logs.launch_facts(bad, on_error="ignore")
+
+
+def test_order_decoding_can_fail_fast(spark):
+    base = {"final_total_amount": "1.00", "benefit_reduce_amount": "0", "original_total_amount": 1,
+            "feight_fee": 0, "user_id": 5, "create_time": "2024-01-15 10:30:00"}
+    bodies = [json.dumps({"table": "order_info", "type": "insert", "xid": i,
+                          "data": {**base, "id": oid}}) for i, oid in enumerate([1, "x"])]
+    decoded = orders.decode_orders(cdc.maxwell_changes(messages(spark, bodies)))
+    assert orders.handle_errors(decoded, "quarantine", "order").count() == 1
+    with pytest.raises(Exception):
+        orders.handle_errors(decoded, "fail", "order").collect()
