@@ -80,6 +80,21 @@ def order_line_facts(spark: SparkSession, tables_dir: str,
     return O.one_per_id(O.handle_errors(lines, on_error, "order line")).select(*O.LINE_COLUMNS)
 
 
+def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New-order and order-line changes that cannot be decoded, with where
+    they came from and the changed row as sent: the quarantine of
+    :func:`order_facts` (Maxwell) and :func:`order_line_facts` (Canal)."""
+    orders = feed_orders(maxwell_feed_changes(spark, tables_dir)).withColumn(
+        "kind", F.lit("order")).withColumn("dialect", F.lit("maxwell"))
+    ch = canal_feed_changes(spark, tables_dir)
+    lines = O.decode_order_lines(ch.where((F.col("table") == "order_detail")
+                                          & (F.col("op") == "insert"))).withColumn(
+        "kind", F.lit("order_line")).withColumn("dialect", F.lit("canal"))
+    cols = ["dialect", "kind", "partition", "offset", "pos", F.to_json("row").alias("data")]
+    return (orders.where(~F.col("_ok")).select(*cols)
+            .unionByName(lines.where(~F.col("_ok")).select(*cols)))
+
+
 FEED_LINES_SQL = """
 SELECT TRY_CAST(json_extract_string(r, '$.id') AS BIGINT) AS id,
        TRY_CAST(json_extract_string(r, '$.order_id') AS BIGINT) AS order_id,
