@@ -55,3 +55,20 @@ def sliced(batches, byte_column: str, most_bytes: int):
             stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def words(data: np.ndarray, starts: np.ndarray, separates: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in order, and the row number of each.
+
+    ``separates`` tells for each byte value whether it stands between words;
+    only ASCII bytes may.
+    """
+    inside = ~separates[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    edges = starts[:-1][starts[:-1] < len(data)]
+    begins[edges] = inside[edges]
+    first = np.flatnonzero(begins)
+    lengths = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+    found = strings(data[inside], np.concatenate([[0], np.cumsum(lengths)]))
+    return found, np.searchsorted(starts, first, "right") - 1
