@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import join_side, materialise, read_table, row_key
+from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key
 
 #: Words in a row that count as a shared passage.
 SPAN = 10
@@ -133,6 +133,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
                                          lambda n, s: n + s["end"] - s["start"])))
 
 
+def without_benchmark_text(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """``docs`` less those that share a passage with an item, all columns kept."""
+    hit = benchmark_hits(docs, items, id_col, text_col).where("n_hit > 0").select("row_key").distinct()
+    return keep_rows(docs, hit.withColumn("kept", F.lit(False)), id_col, text_col)
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the benchmark text found in it.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import WHITE_SPACE, join_side, materialise, read_table, row_key
+from shoppulse.llm.tables import WHITE_SPACE, join_side, keep_rows, materialise, read_table, row_key
 
 #: Characters of the squeezed text that the second refinement step hashes.
 PREFIX_CHARS = 256
@@ -74,18 +74,9 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
     groups = exact_groups(docs, id_col, text_col)
-    verdicts = materialise(
-        groups.where("group_size > 1").groupBy("row_key")
-        .agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
-        .where("not kept or repeats > 1").select(
-            F.col("row_key").alias("_row_key"), F.col("kept").alias("_kept")),
-        "exact-dedup-verdicts")
-    judged = docs.withColumn("_row_key", row_key(id_col, text_col)).join(
-        join_side(verdicts, 24), "_row_key", "left")
-    untouched = judged.where("_kept is null").select(*docs.columns)
-    # Rows that are repeated as they stand: one of them stays.
-    repeated = judged.where("_kept").dropDuplicates(["_row_key"]).select(*docs.columns)
-    return untouched.unionByName(repeated)
+    verdicts = groups.where("group_size > 1").groupBy("row_key").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("repeats"))
+    return keep_rows(docs, verdicts.where("not kept or repeats > 1"), id_col, text_col)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

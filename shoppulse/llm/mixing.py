@@ -111,6 +111,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (F.col("copies") + taken_again.cast("long")).alias("copies"))
 
 
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          source_col: str = "source") -> DataFrame:
+    """The documents that the mix takes, with ``copies``: how often it takes each."""
+    taken = mix(docs, id_col, text_col, source_col).where("copies > 0")
+    taken = materialise(taken.groupBy(F.col("row_key").alias("_row_key")).agg(F.max("copies").alias("copies")),
+                        "mixing-taken")
+    kept = docs.drop("copies").withColumn("_row_key", row_key(id_col, text_col))
+    return kept.join(join_side(taken, 24), "_row_key").drop("_row_key")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the words that the mix takes from it.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.components import components
 from shoppulse.llm.shingles import mixed, shingles
-from shoppulse.llm.tables import join_side, materialise, read_table, row_key
+from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key
 from shoppulse.llm.textbytes import sliced
 
 #: Global orders: the first yields candidates, the others confirm them.
@@ -152,9 +152,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
     """Connect the texts whose sets of ``size``-word shingles have a Jaccard
     similarity of at least ``similarity``.
 
-    Returns one row per input row: ``row_key``, ``id``, ``n_shingles`` and
+    Returns one row per input row: ``row_key``, ``id``, ``n_shingles``,
     ``component``, the smallest id that links lead to, its own included (null
-    only where all of them are null).  Null texts and texts without words
+    only where all of them are null), and ``kept``, true for the row (or
+    repeated rows) with that id.  Null texts and texts without words
     have no shingles and are linked with nothing.
     """
     similarity = Fraction(similarity).limit_denominator(1000)
@@ -202,10 +203,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
         rows.join(part, "node", "left").select(
             "row_key", "id", F.col("n").cast("long").alias("n_shingles"),
             F.coalesce("component", "node").alias("part")), "similar-rows")
-    least = placed.where("n_shingles > 0").groupBy("part").agg(F.min("id").alias("component"))
+    least = placed.where("n_shingles > 0").groupBy("part").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("least"))
+    linked = F.col("n_shingles") > 0
     return placed.join(least, "part", "left").select(
         "row_key", "id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
+        F.when(linked, F.col("least.id")).otherwise(F.col("id")).alias("component"),
+        (~linked | (F.col("row_key") == F.col("least.row_key"))).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, size: int = 5, similarity: float | Fraction = Fraction(8, 10),
+                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of linked texts, all columns kept."""
+    rows = near_duplicates(docs, size, similarity, id_col, text_col).where("n_shingles > 0")
+    verdicts = rows.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
+    return keep_rows(docs, verdicts.where("not kept or repeats > 1"), id_col, text_col)
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:

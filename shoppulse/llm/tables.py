@@ -42,3 +42,17 @@ def join_side(df: DataFrame, row_bytes: int) -> DataFrame:
 def row_key(id_col: str, text_col: str) -> Column:
     """64-bit key of a row's id and text; equal only for repeated rows."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``verdicts`` rejects, all columns kept.
+
+    ``verdicts`` has one row for each ``row_key`` of which not every row
+    stays: where ``kept`` is false all of them go, else one of them stays.
+    """
+    side = verdicts.select(F.col("row_key").alias("_row_key"), F.col("kept").alias("_kept"))
+    judged = docs.withColumn("_row_key", row_key(id_col, text_col)).join(
+        join_side(materialise(side, "verdicts"), 24), "_row_key", "left")
+    untouched = judged.where("_kept is null").select(*docs.columns)
+    repeated = judged.where("_kept").dropDuplicates(["_row_key"]).select(*docs.columns)
+    return untouched.unionByName(repeated)
