@@ -96,7 +96,9 @@ def training_page(draw: random.Random) -> str:
     for kind in ("advert", "share", "comments", "form", "notice", "sidebar"):
         if draw.random() < 0.12:
             parts.insert(draw.randint(1, len(parts)), _clutter(draw, kind))
-    body = _element(draw, ARTICLES, title + "".join(parts), 0.9)
+    body = title + "".join(parts)
+    if draw.random() < 0.9:  # the others lie among the clutter itself
+        body = _element(draw, ARTICLES, body, 0.9)
     before = [_clutter(draw, k) for k in ("header", "menu", "notice", "advert", "form", "sidebar")
               if draw.random() < 0.45]
     after = [_clutter(draw, k) for k in ("sidebar", "comments", "advert", "form", "menu", "notice", "footer")
