@@ -87,7 +87,7 @@ def training_page(draw: random.Random) -> str:
     title = f"<h1>@{_text(draw, draw.randint(2, 12))}</h1>" if draw.random() < 0.85 else ""
     parts = []
     for _ in range(max(1, int(draw.lognormvariate(1.2, 0.9)))):
-        text = "@" + _text(draw, int(draw.lognormvariate(3.3, 1.0)))
+        text = "@" + _text(draw, int(draw.lognormvariate(draw.choice([1.3, 3.3, 3.3]), 1.0)))
         parts.append(draw.choice(
             [f"<p>{text}</p>"] * 12 + [f"<h2>{text[:40]}</h2>", f"<blockquote>{text}</blockquote>", f"<div>{text}</div>",
              f"<ul><li>{text}</li><li>@{_text(draw, 6)}</li></ul>", f"<pre>{text}</pre>",

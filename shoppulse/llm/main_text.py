@@ -23,7 +23,7 @@ from shoppulse.llm.layouts import training_page
 from shoppulse.llm.tables import read_table
 
 #: Laid-out pages that the trees are trained on.
-TRAINING_PAGES = 1500
+TRAINING_PAGES = 2500
 
 
 def _with_main_text(page: Page) -> np.ndarray:
