@@ -116,18 +116,19 @@ def _sequences(texts: DataFrame, frequent: pa.Array, least: float,
     return found["key"].to_numpy()[order], found["count"].to_numpy()[order]
 
 
-def _differs(context: np.ndarray, seen: np.ndarray, count: np.ndarray, expected: np.ndarray) -> np.ndarray:
+def _differs(context: np.ndarray, seen: np.ndarray, count: np.ndarray, expected: np.ndarray,
+             choices: int) -> np.ndarray:
     """Whether each context's next words differ from what its suffix predicts.
 
     ``context`` numbers the context of each sequence and ``seen`` is how often
     each context occurs.  The evidence, in nats, must exceed the cost of
-    describing the context's own distribution.
+    naming the context and each word listed for it out of ``choices``.
     """
     listed, mass, size = (np.bincount(context, w, len(seen)) for w in (count, expected, None))
-    evidence = np.bincount(context, count * np.log(count / seen[context] / expected), len(seen))
+    evidence = np.bincount(context, count * np.log(count / seen[context] / expected), len(seen)).astype(float)
     rest = seen - listed
     evidence += np.where(rest > 0, rest * np.log(np.maximum(rest, 1) / seen / np.maximum(1 - mass, 1e-12)), 0)
-    return (size > 0) & (evidence > size * np.log(np.maximum(seen, 2)) / 2 + np.log(len(seen) + 1))
+    return (size > 0) & (evidence > (size + 1) * np.log(choices + 1))
 
 
 def grow(texts: DataFrame, counts: DataFrame) -> dict:
@@ -144,7 +145,7 @@ def grow(texts: DataFrame, counts: DataFrame) -> dict:
 
     low = (1 << _BITS) - 1
     context, word = pairs >> _BITS, pairs & low
-    keep = _differs(context, np.maximum(seen, 1), pair_counts, base[word])
+    keep = _differs(context, np.maximum(seen, 1), pair_counts, base[word], len(frequent))
     listed = np.bincount(context, pair_counts, len(seen))
     left = np.where(keep, (seen - listed + SMOOTHING) / (seen + SMOOTHING), 1.0)
     pair_p = np.where(keep[context], pair_counts / (seen[context] + SMOOTHING), 0.0)
@@ -154,7 +155,7 @@ def grow(texts: DataFrame, counts: DataFrame) -> dict:
     place, known = _within(triples & ((1 << 2 * _BITS) - 1), pairs)
     suffix = (triples >> _BITS) & low
     expected = np.where(known, pair_p[place] if len(pair_p) else 0.0, 0.0) + left[suffix] * base[triples & low]
-    long_keep = _differs(at, long_seen, triple_counts, expected) if len(longer) else np.zeros(0, bool)
+    long_keep = _differs(at, long_seen, triple_counts, expected, len(frequent)) if len(longer) else np.zeros(0, bool)
     long_left = (long_seen - np.bincount(at, triple_counts, len(longer)) + SMOOTHING) / (long_seen + SMOOTHING)
     stays = long_keep[at]
     return {
