@@ -98,12 +98,16 @@ _REGION = f"key long, id long, {_SPAN}, region binary"
 
 
 def _firsts(id_: np.ndarray, row: np.ndarray, start: np.ndarray, region: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the regions, earliest first, and whether an equal one precedes each."""
+    """The order of the regions, earliest first, and whether an equal one
+    precedes each.  The same region of a repeated row is left out."""
     order = np.lexsort((start, row, id_))
-    codes = region.dictionary_encode().indices.to_numpy()[order]
-    again = np.ones(len(order), bool)
-    again[np.unique(codes, return_index=True)[1]] = False
-    return order, again
+    row, start = row[order], start[order]
+    _, first, at = np.unique(region.dictionary_encode().indices.to_numpy()[order],
+                             return_index=True, return_inverse=True)
+    first = first[at]
+    again = first != np.arange(len(order))
+    use = ~again | (row != row[first]) | (start != start[first])
+    return order[use], again[use]
 
 
 def _repeated_regions(texts: DataFrame) -> DataFrame:
@@ -127,12 +131,9 @@ def _repeated_regions(texts: DataFrame) -> DataFrame:
             row = batch.column("row_key").to_numpy()[text]
             start, region = first - starts[text], _ragged(data, first, length)
             order, again = _firsts(id_, row, start, region)
-            settled = np.zeros(len(order), bool)
-            settled[order] = again
-            whole = pa.array(np.arange(len(order)), mask=settled)
+            columns = (keys, id_, row, start.astype(np.int32), (start + length).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(id_), pa.array(row), pa.array(start.astype(np.int32)),
-                 pa.array((start + length).astype(np.int32)), region.take(whole)],
+                [*[pa.array(c[order]) for c in columns], region.take(pa.array(order, mask=again))],
                 ["key", "id", "row_key", "start", "end", "region"])
 
     regions = texts.select("id", "row_key", "text").mapInArrow(collect, _REGION)
