@@ -9,7 +9,7 @@ Malformed text parses to SQL NULL instead of failing the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,26 @@ def parse_once(parsed: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, parsed)
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+           "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def with_object(df: DataFrame, text: str, members: str, name: str) -> DataFrame:
+    """Adds ``name``: the listed members of a text that is one JSON object,
+    NULL for any other text.
+
+    Spark's parser ignores what follows a complete object.  The text is
+    therefore parsed as a member of a larger object whose own last member
+    must be found as well, which no trailing text lets happen.
+    """
+    whole = F.concat(F.lit('{"body":'), F.col(text), F.lit(',"_after_body":1}'))
+    parsed = parse_once(F.from_json(
+        whole, f"body struct<{members}>, _after_body int, _corrupt string", _STRICT))
+    complete = F.col("_parsed._corrupt").isNull() & (F.col("_parsed._after_body") == 1)
+    return df.select("*", parsed.alias("_parsed")).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.when(complete, F.col("_parsed.body")).alias(name))
+
+
 def node(v: Column, path: str) -> Column:
     """Sub-value at a JSON path, as Variant.
 

@@ -37,23 +37,16 @@ TOPIC_PREFIX = "ods_"
 
 # Envelope members the jobs read, as Variant so their JSON types stay
 # visible; ``old``, ``sql`` and column type lists are skipped by the parser.
-# Texts that are not a JSON object land in the corrupt-record column.
-ENVELOPE_SCHEMA = ("`table` variant, type variant, id variant, xid variant, isDdl variant, "
-                   "data variant, _corrupt string")
-_ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+ENVELOPE_MEMBERS = ("`table`: variant, type: variant, id: variant, xid: variant, "
+                    "isDdl: variant, data: variant")
 
 
 def _envelope(messages: DataFrame) -> DataFrame:
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS)
-    return messages.select("*", J.parse_once(env).alias("_env"))
-
-
-def _is_object(env: Column) -> Column:
-    return env.isNotNull() & env.getField("_corrupt").isNull()
+    return J.with_object(messages, "value", ENVELOPE_MEMBERS, "_env")
 
 
 def _header_ok(env: Column) -> Column:
-    return (_is_object(env) & J.is_string(env.getField("table"))
+    return (env.isNotNull() & J.is_string(env.getField("table"))
             & J.is_string(env.getField("type")))
 
 
@@ -123,7 +116,7 @@ def quarantine(messages: DataFrame, dialect: str) -> DataFrame:
     """Messages that yield no change row, with ``reason``:
 
     ``malformed`` (NULL, not JSON, not an object), ``ddl`` (Canal
-    ``isDdl: true``), ``no_table`` (``table`` or ``type`` missing or not
+    ``isDdl: true`` without rows), ``no_table`` (``table`` or ``type`` missing or not
     text), ``no_data`` (``data`` missing, null, not an array or empty for
     Canal, not an object for Maxwell).  Returns the input columns plus
     ``dialect`` and ``reason``.
@@ -141,8 +134,8 @@ def quarantine(messages: DataFrame, dialect: str) -> DataFrame:
         is_ddl = F.lit(False)
     else:
         raise ValueError(f"unknown dialect {dialect!r}")
-    reason = (F.when(~_is_object(env), F.lit("malformed"))
-              .when(is_ddl, F.lit("ddl"))
+    reason = (F.when(env.isNull(), F.lit("malformed"))
+              .when(is_ddl & ~has_rows, F.lit("ddl"))
               .when(~_header_ok(env), F.lit("no_table"))
               .when(~has_rows, F.lit("no_data")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())

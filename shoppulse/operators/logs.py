@@ -39,30 +39,23 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 # Only the three top-level members the jobs read are materialised, as
 # Variant so their JSON types stay visible; the rest of a body (display
-# lists, free text of several KB) is skipped by the parser.  Bodies that are
-# not a JSON object -- malformed, truncated, arrays, scalars -- land in the
-# corrupt-record column instead.
-BODY_SCHEMA = "common variant, start variant, ts variant, _corrupt string"
-_BODY_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+# lists, free text of several KB) is skipped by the parser.
+BODY_MEMBERS = "common: variant, start: variant, ts: variant"
+# Epoch milliseconds of a launch: years 1 to 9999, a day inside the ends so
+# that every zone's local date exists.
+EARLIEST_TS, LATEST_TS = -62_135_510_400_000, 253_402_214_400_000
 
 
 def with_body(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_body``: the parsed ``common``, ``start`` and ``ts`` members and
-    ``_corrupt`` (set when the text is not a JSON object).
-
-    The parse is guarded by a condition on the task's partition id that is
-    always true.  The guard makes the column non-deterministic for the
-    optimizer, which then keeps later filters above this projection instead
-    of copying the parse into every predicate: each body is parsed once.
-    """
-    body = F.from_json(F.col(value_col), BODY_SCHEMA, _BODY_OPTIONS)
-    return messages.select("*", J.parse_once(body).alias("_body"))
+    """Adds ``_body``: the parsed ``common``, ``start`` and ``ts`` members,
+    NULL when the text is not exactly one JSON object."""
+    return J.with_object(messages, value_col, BODY_MEMBERS, "_body")
 
 
 def topic_of(body) -> "F.Column":
     """Routing topic of a parsed body (see module doc)."""
     start = body.getField("start")
-    return (F.when(body.isNull() | body.getField("_corrupt").isNotNull(), F.lit(REJECTED))
+    return (F.when(body.isNull(), F.lit(REJECTED))
             .when(start.isNull(), F.lit(EVENT))
             .when(J.is_json_null(start)
                   | (F.length(J.compact_text(start)) <= START_MIN_CHARS), F.lit(REJECTED))
@@ -81,6 +74,7 @@ def route_logs(messages: DataFrame) -> DataFrame:
 def _launch_candidates(messages: DataFrame, tz: str) -> DataFrame:
     parsed = with_body(messages)
     body = F.col("_body")
+    ts = J.as_type(body.getField("ts"), "$", "bigint")
     common = body.getField("common")
     ts_node = body.getField("ts")
     mid_node = J.node(common, "$.mid")
@@ -88,9 +82,10 @@ def _launch_candidates(messages: DataFrame, tz: str) -> DataFrame:
         *messages.columns,
         (topic_of(body) == F.lit(START)).alias("_is_start"),
         J.is_string(mid_node).alias("_mid_ok"),
-        J.is_integer(ts_node).alias("_ts_ok"),
+        (J.is_integer(ts_node) & F.coalesce(ts.between(EARLIEST_TS, LATEST_TS), F.lit(False)))
+        .alias("_ts_ok"),
         J.as_text(common, "$.mid").alias("mid"),
-        J.as_type(ts_node, "$", "bigint").alias("ts"),
+        ts.alias("ts"),
         *[J.as_text(common, f"$.{f}").alias(f) for f in COMMON_FIELDS],
     ).where(F.col("_is_start"))
 
@@ -134,7 +129,8 @@ def launch_facts(messages: DataFrame, tz: str = "UTC", on_error: str = "quaranti
 def launch_quarantine(messages: DataFrame) -> DataFrame:
     """Start messages that cannot become launches, with ``error``:
     ``mid`` when ``common.mid`` is missing, null or not a string, else
-    ``ts`` when ``ts`` is missing or not a JSON integer.
+    ``ts`` when ``ts`` is missing, not a JSON integer or outside the years
+    1 to 9999.
 
     Returns the input columns plus ``error``.  Stateless.
     """
