@@ -128,8 +128,8 @@ def retention(launches: DataFrame, gaps: tuple[int, ...] = (1, 7)) -> DataFrame:
     No self-join and one scan: every launch is also filed under the days
     ``g`` days before it, then one aggregation per (mid, day) tells whether the device
     was active that day and on each later day.  Map-side combine reduces a
-    hot device to one row per day and task.  Days whose later day lies
-    beyond the data count 0 returns.
+    hot device to one row per day and task.  Where the later day lies beyond
+    the last day with launches, the count and rate are NULL.
     """
     marks = F.array(*[F.struct(F.lit(g).alias("_gap"),
                                F.date_sub("log_date", g).alias("log_date"))
@@ -143,6 +143,11 @@ def retention(launches: DataFrame, gaps: tuple[int, ...] = (1, 7)) -> DataFrame:
     out = active.groupBy("log_date").agg(
         F.count("*").alias("active"),
         *[F.sum(f"_r{g}").cast("bigint").alias(f"returned_{g}d") for g in gaps])
+    # One row per day, so a window over all of them is small.
+    last = F.max("log_date").over(Window.partitionBy())
+    out = out.select("log_date", "active", *[
+        F.when(F.date_add("log_date", g) <= last, F.col(f"returned_{g}d")).alias(f"returned_{g}d")
+        for g in gaps])
     return out.select("log_date", "active",
                       *[F.col(f"returned_{g}d") for g in gaps],
                       *[(F.col(f"returned_{g}d") / F.col("active")).alias(f"rate_{g}d")

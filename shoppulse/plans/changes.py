@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions import labels as L
 from shoppulse.operators import cdc, dimensions
-from shoppulse.plans.common import DIMENSION_AS_OF, ORDER_AGE_AS_OF, table
+from shoppulse.plans.common import DIMENSION_AS_OF, ORDER_AGE_AS_OF, keep_keyed, table
+from shoppulse.session import work_dir
+from shoppulse.sinks.tables import held
 from shoppulse.sources.tables import read_topic
 
 
@@ -183,10 +185,12 @@ def user_labels_sql(src: str, as_of: str) -> str:
 def user_dimension(spark: SparkSession, tables_dir: str,
                    as_of: str = DIMENSION_AS_OF) -> DataFrame:
     """Typed, labelled user changes routed to ``ods_user_info``, one row per
-    change with a valid birthday."""
+    change with a valid birthday; the others are stored in a quarantine."""
     routed = cdc.route_changes(canal_feed_changes(spark, tables_dir))
     users = routed.where(F.col("topic") == "ods_user_info")
-    valid, _ = dimensions.user_dimension(users, as_of)
+    valid, bad = dimensions.user_dimension(users, as_of)
+    bad.select("version", "pos", "id", F.col("_birthday_text").alias("birthday")).write.parquet(
+        work_dir(spark, "user_quarantine"))
     return valid.select("version", "pos", "id", "user_level", "birthday", "gender",
                         "age_group", "gender_name")
 
@@ -249,8 +253,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed, version DESC NULLS LAS
 
 
 def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current user rows from the Maxwell feed, highest xid per id."""
-    return dimensions.upsert_users(maxwell_feed_changes(spark, tables_dir))
+    """Current user rows from the Maxwell feed, highest xid per id, kept in a
+    keyed table and read back."""
+    return keep_keyed(dimensions.upsert_users(maxwell_feed_changes(spark, tables_dir)), "id",
+                      [F.col("version").desc()])
 
 
 UPSERT_DIMENSION_SQL = f"""
@@ -274,16 +280,25 @@ def merged_users(user_info: DataFrame, canal: DataFrame) -> DataFrame:
     changes = dimensions.insert_or_update(canal, "user_info")
     return dimensions.merge_columns(
         user_info, changes,
-        {"user_level": "string", "birthday": "string", "gender": "string"})
+        {"user_level": "string", "birthday": "string", "gender": "string"},
+        create_ops=("insert", "update"))
 
 
 def user_dimension_merge(spark: SparkSession, tables_dir: str,
                          as_of: str = DIMENSION_AS_OF) -> DataFrame:
-    """Each user's current labelled row: the dump plus the Canal changes."""
+    """Each user's current labelled row: the dump plus the Canal changes.
+
+    Users are written to a keyed table and read back; those without a valid
+    birthday are stored in a quarantine.
+    """
     merged = merged_users(table(spark, tables_dir, "user_info"),
                           canal_feed_changes(spark, tables_dir))
-    valid, _ = dimensions.split_valid_birthdays(dimensions.label_users(merged, as_of))
-    return valid.select("id", "user_level", "birthday", "gender", "age_group", "gender_name")
+    with held(dimensions.label_users(merged, as_of)) as labelled:
+        valid, bad = dimensions.split_valid_birthdays(labelled)
+        bad.select("id", F.col("_birthday_text").alias("birthday")).write.parquet(
+            work_dir(spark, "user_quarantine"))
+        return keep_keyed(valid.select("id", "user_level", "birthday", "gender", "age_group",
+                                       "gender_name"), "id")
 
 
 USER_DIMENSION_MERGE_SQL = f"""
@@ -309,7 +324,7 @@ m AS (
     arg_max_null(birthday, (src, version, pos, "offset")) FILTER (WHERE hb) AS birthday,
     arg_max_null(gender, (src, version, pos, "offset")) FILTER (WHERE hg) AS gender
   FROM cur WHERE id IS NOT NULL
-  GROUP BY id HAVING bool_or(creates)
+  GROUP BY id
 )
 SELECT id, user_level, birthday, gender, age_group, gender_name
 FROM ({user_labels_sql('m', DIMENSION_AS_OF)})
@@ -341,10 +356,11 @@ def merged_skus(sku_info: DataFrame, canal: DataFrame) -> DataFrame:
 
 
 def sku_dimension_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each product's current row: the product table plus the Canal edits."""
+    """Each product's current row: the product table plus the Canal edits,
+    kept in a keyed table and read back."""
     merged = merged_skus(table(spark, tables_dir, "sku_info"),
                          canal_feed_changes(spark, tables_dir))
-    return merged.select("id", *SKU_COLUMNS)
+    return keep_keyed(merged.select("id", *SKU_COLUMNS), "id")
 
 
 SKU_MERGE_CTE_SQL = """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import logs
+from shoppulse.session import work_dir
+from shoppulse.sinks.tables import read_keyed_buckets, write_keyed_buckets
 from shoppulse.sources.tables import read_table, read_topic
 
 # Default report day of the dashboard jobs, and the as-of days for buyer
@@ -29,6 +31,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def keep_keyed(rows: DataFrame, key: str, order: list | None = None) -> DataFrame:
+    """Write rows to a new keyed table, one row per ``key``, and read it back."""
+    path = work_dir(rows.sparkSession, "keyed")
+    write_keyed_buckets(rows, path, [key], order)
+    return read_keyed_buckets(rows.sparkSession, path).select(*rows.columns)
+
+
 # DuckDB definitions shared by the SQL checks of the log jobs: one
 # row per distinct message, its parse, and the launch rows.
 LAUNCHES_SQL = """

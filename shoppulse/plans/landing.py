@@ -17,7 +17,7 @@ from shoppulse.operators import activity, logs
 from shoppulse.plans.common import LAUNCHES_SQL, REPORT_DATE, app_log
 from shoppulse.session import work_dir
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import write_daily, write_partitioned
+from shoppulse.sinks.tables import held, write_daily
 from shoppulse.sources.topics import from_offsets
 
 # Columns of the daily active-device table, plus the arrival position that
@@ -106,10 +106,40 @@ def rebuild_day_from_archive(spark: SparkSession, archive_path: str, table_path:
                           F.lit(None).cast("timestamp").alias("arrival"),
                           F.lit(None).cast("int").alias("partition"),
                           F.lit(None).cast("bigint").alias("offset"))
-    write_partitioned(rebuilt, table_path, "log_date")
+    # The day's folder is written directly, so that it ends up empty when the
+    # archive has no launches for the day.
+    rebuilt.drop("log_date").write.mode("overwrite").parquet(f"{table_path}/log_date={day}")
     return rebuilt
 
 
+def write_daily_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily active-device table, written one arrival day at a time, and
+    read back.
+
+    Every write merges the day's first launches into the stored ones.  The
+    earliest launch per device and day is the same with redelivered copies,
+    so messages are not de-duplicated first.
+    """
+    launches = logs.launch_facts(app_log(spark, tables_dir))
+    firsts = launches.withColumn("_day", F.to_date("arrival"))
+    path = work_dir(spark, "daily_dau")
+    order = [F.col(c).asc() for c in DAILY_ORDER]
+    with held(firsts) as rows:
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        for day in sorted(days, key=lambda d: (d is None, d)):
+            batch = rows.where(F.col("_day").eqNullSafe(F.lit(day).cast("date")))
+            write_daily(first_launch_rows(batch), path, "log_date", keys=["mid", "log_date"], order=order)
+    return spark.read.parquet(path).select("mid", "log_date", "ts", "uid")
+
+
+WRITE_DAILY_DAU_SQL = f"""
+WITH {LAUNCHES_SQL}
+SELECT mid, log_date, ts, uid FROM launch
+QUALIFY row_number() OVER (PARTITION BY mid, log_date
+                           ORDER BY ts, arrival, "partition", "offset") = 1
+"""
+
+
 def dau_backfill_from_archive(spark: SparkSession, tables_dir: str,
                               date: str = REPORT_DATE) -> DataFrame:
     """Archive the log, build the daily active-device table from the live

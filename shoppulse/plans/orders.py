@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators import orders as O
 from shoppulse.plans.changes import (CANAL_ROWS_SQL, MAXWELL_ROWS_SQL, canal_feed_changes,
                                      maxwell_feed_changes, user_labels_sql)
-from shoppulse.plans.common import ORDER_AGE_AS_OF, table
+from shoppulse.plans.common import ORDER_AGE_AS_OF, keep_keyed, table
 from shoppulse.session import work_dir
 from shoppulse.sinks.tables import write_partitioned
 
@@ -219,12 +219,13 @@ def all_orders(order_info: DataFrame, feed_changes: DataFrame) -> DataFrame:
 
 
 def user_first_order_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's earliest order over the order table and the Canal feed."""
+    """Each user's earliest order over the order table and the Canal feed,
+    kept in a keyed table and read back."""
     orders = all_orders(table(spark, tables_dir, "order_info"),
                         canal_feed_changes(spark, tables_dir))
     firsts = O.first_orders(orders)
-    return firsts.select("user_id", F.col("order_id").alias("first_order_id"),
-                         F.col("create_time").alias("first_create_time"))
+    return keep_keyed(firsts.select("user_id", F.col("order_id").alias("first_order_id"),
+                                    F.col("create_time").alias("first_create_time")), "user_id")
 
 
 USER_FIRST_ORDER_STATE_SQL = f"""

@@ -16,7 +16,8 @@ from shoppulse.plans import changes as batch_changes
 from shoppulse.plans import orders as batch_orders
 from shoppulse.plans import sales as batch_sales
 from shoppulse.plans.common import DIMENSION_AS_OF, LAUNCHES_SQL, table
-from shoppulse.session import work_dir
+from shoppulse.session import is_folder, work_dir
+from shoppulse.sources.tables import table_path
 from shoppulse.sources.topics import read_topic_files
 from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
@@ -25,6 +26,10 @@ from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """The export of a topic as a stream, stored as one file or as a folder."""
+    path = table_path(tables_dir, topic)
+    if is_folder(spark, path):
+        return read_topic_files(spark, path)
     return read_topic_files(spark, tables_dir, file_glob=f"{topic}.parquet")
 
 
@@ -68,10 +73,10 @@ def dau_hourly_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_devices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices first seen per day, kept from the log stream."""
     base = work_dir(spark, "new_devices")
-    q = live.run_new_devices(topic_stream(spark, tables_dir, "app_log"), f"{base}/moves",
-                             f"{base}/_checkpoint", BACKFILL_TRIGGER)
+    q = live.run_first_seen(topic_stream(spark, tables_dir, "app_log"), f"{base}/devices",
+                            f"{base}/_checkpoint", BACKFILL_TRIGGER)
     wait_all([q])
-    return live.read_new_devices(spark, f"{base}/moves")
+    return live.read_new_devices(spark, f"{base}/devices")
 
 
 def canal_ods_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +105,8 @@ def _dimension_sync(spark: SparkSession, tables_dir: str, dialect: str, as_of: s
                                     f"{base}/users", f"{base}/provinces", f"{base}/_checkpoint",
                                     BACKFILL_TRIGGER)
     wait_all([q])
-    valid, _ = cdc_live.read_user_dimension(spark, f"{base}/users", as_of)
+    valid, bad = cdc_live.read_user_dimension(spark, f"{base}/users", as_of)
+    bad.write.parquet(f"{base}/quarantine")
     return valid
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,13 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``).
-    Only when the session names none -- local runs and tests -- a fresh
-    local folder is created and registered as the checkpoint directory.
+    Only when a local session names none, a fresh local folder is created
+    and registered as the checkpoint directory; on a cluster, whose machines
+    do not share local folders, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     key = id(sc)
     if key not in _fallback_dirs:
         _fallback_dirs[key] = tempfile.mkdtemp(prefix="shoppulse-")
@@ -74,6 +78,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created in this run."""
     fs, jpath = _fs_path(spark, path)

@@ -6,25 +6,26 @@ Plain Parquet has no ``MERGE``, so keyed writes are expressed as
 * :func:`write_daily` rewrites only the day partitions a batch touches
   (dynamic partition overwrite), so a micro-batch costs the size of the days
   it touches, not of the table.
-* :func:`write_keyed` keeps a keyed table without a day column as numbered
-  snapshots; each write produces the next complete snapshot and readers take
-  the newest one that has its commit marker.
+* :func:`write_keyed_buckets` does the same for tables without a day column,
+  with hash buckets of the key in place of days.
 
 Both keep the winner under an explicit ordering, so writing the same batch
 twice, or splitting input into batches differently, gives the same table.
-The merged rows are first written to a staging folder under the shared work
-folder, because Spark cannot overwrite files it is still reading.
+The merged rows are first written to a staging folder inside the table,
+because Spark cannot overwrite files it is still reading; an interrupted
+overwrite is completed from there by the next write.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoppulse.session import path_exists, remove_own_dir, work_dir
+from shoppulse.session import path_exists, remove_own_dir
 
 
 class held:
@@ -43,19 +44,18 @@ class held:
         self.df.unpersist()
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str,
-                      mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_col``.  With
-    ``mode="overwrite"`` only the partitions present in ``df`` are replaced.
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_cols``.  Only the
+    partitions present in ``df`` are replaced.
 
-    The rows are rebalanced by the partition column first: adaptive
+    The rows are rebalanced by the partition columns first: adaptive
     execution gathers each partition's rows into few tasks (so a task does
     not write a small file into every folder) and splits a partition that is
     too large for one task into several files.
     """
-    (df.hint("rebalance", partition_col).write.mode(mode)
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def in_days(col: str, days: list) -> Column:
@@ -72,23 +72,44 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _stage(df: DataFrame, purpose: str) -> tuple[str, DataFrame]:
-    spark = df.sparkSession
-    staging = work_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(staging)
-    return staging, spark.read.parquet(staging)
+_PENDING, _DONE = "_pending-", "_done"
 
 
-def rewrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of ``df`` in a table that ``df`` itself reads
-    from: the rows are staged first, since Spark cannot overwrite files it
-    is still reading."""
+def _replace_staged(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace the partitions of ``df`` in a table that ``df`` may read from.
+
+    The rows are written next to the table first, since Spark cannot
+    overwrite files it is reading.  That copy stays until the table holds
+    them: if the job dies in between, :func:`finish_pending` completes it.
+    """
     spark = df.sparkSession
-    staging, staged = _stage(df, "rewrite-staging")
-    write_partitioned(staged.select(*df.columns), path, partition_col)
+    staging = f"{path.rstrip('/')}/{_PENDING}{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staging)
+    write_partitioned(spark.read.schema(df.schema).parquet(staging), path, *partition_cols)
     remove_own_dir(spark, staging)
 
 
+def finish_pending(spark: SparkSession, path: str, *partition_cols: str) -> None:
+    """Complete replacements of a table that an earlier, interrupted job left.
+
+    Their copies are marked as done and stay where they are.
+    """
+    if not path_exists(spark, path):
+        return
+    jvm, fs, jpath = _fs(spark, path)
+    for status in fs.listStatus(jpath):
+        folder = status.getPath()
+        at = lambda name: jvm.org.apache.hadoop.fs.Path(folder, name)
+        if folder.getName().startswith(_PENDING) and fs.exists(at("_SUCCESS")) and not fs.exists(at(_DONE)):
+            write_partitioned(spark.read.parquet(folder.toString()), path, *partition_cols)
+            fs.create(at(_DONE), True).close()
+
+
+def rewrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of ``df`` in a table that ``df`` itself reads from."""
+    _replace_staged(df, path, partition_col)
+
+
 def _has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
     if not path_exists(spark, path):
         return False
@@ -96,7 +117,8 @@ def _has_partitions(spark: SparkSession, path: str, partition_col: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = f"{partition_col}="
-    return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(jpath))
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    return any(n.startswith(prefix) and n != f"{prefix}{_NO_BUCKET}" for n in names)
 
 
 def write_daily(df: DataFrame, path: str, date_col: str,
@@ -122,6 +144,7 @@ def write_daily(df: DataFrame, path: str, date_col: str,
 
 def _merge_daily(df: DataFrame, path: str, date_col: str, keys, order, combine) -> list:
     spark = df.sparkSession
+    finish_pending(spark, path, date_col)
     days = [r[0] for r in df.select(date_col).distinct().collect()]
     if not days:
         return []
@@ -140,9 +163,7 @@ def _merge_daily(df: DataFrame, path: str, date_col: str, keys, order, combine)
               .where(in_days(date_col, days))
               .select(*df.columns).withColumn("_incoming", F.lit(0)))
     merged = merge(stored.unionByName(incoming))
-    staging, staged = _stage(merged, "daily-staging")
-    write_partitioned(staged.select(*df.columns), path, date_col)
-    remove_own_dir(spark, staging)
+    _replace_staged(merged.select(*df.columns), path, date_col)
     return days
 
 
@@ -172,63 +193,40 @@ def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(f"{path.rstrip('/')}/v={versions[-1]}")
 
 
+_own_snapshots: set[str] = set()
+
+
 def replace_snapshot(df: DataFrame, path: str, keep_snapshots: int = 2) -> int:
     """Write ``df`` as the next complete snapshot of ``path``, replacing the
-    table's content; older snapshots beyond ``keep_snapshots`` are removed."""
+    table's content.  Of the older snapshots, those beyond ``keep_snapshots``
+    that this process has written are removed."""
     spark = df.sparkSession
     versions = _snapshots(spark, path)
     nxt = (versions[-1] + 1) if versions else 0
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={nxt}")
+    folder = path.rstrip("/")
+    df.write.mode("overwrite").parquet(f"{folder}/v={nxt}")
+    _own_snapshots.add(f"{folder}/v={nxt}")
     for old in versions[:len(versions) - keep_snapshots + 1]:
-        remove_own_dir(spark, f"{path.rstrip('/')}/v={old}")
+        if f"{folder}/v={old}" in _own_snapshots:
+            remove_own_dir(spark, f"{folder}/v={old}")
+            _own_snapshots.discard(f"{folder}/v={old}")
     return nxt
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str],
-                order: Sequence[Column] | None = None,
-                combine=None, keep_snapshots: int = 2) -> int:
-    """Merge ``df`` into a keyed table and write the next snapshot.
-
-    Rows are merged with the newest snapshot either by ``keep_first`` under
-    ``order`` (stored rows win ties) or, when ``combine`` is given, by
-    ``combine(union_frame) -> merged_frame`` (for example a per-key
-    aggregate).  Older snapshots beyond ``keep_snapshots`` are removed; they
-    were written by this function.  Returns the new snapshot number.
-    """
-    spark = df.sparkSession
-    versions = _snapshots(spark, path)
-    incoming = df.withColumn("_incoming", F.lit(1))
-    if versions:
-        stored = (spark.read.schema(df.schema)
-                  .parquet(f"{path.rstrip('/')}/v={versions[-1]}")
-                  .select(*df.columns).withColumn("_incoming", F.lit(0)))
-        both = stored.unionByName(incoming)
-    else:
-        both = incoming
-    if combine is not None:
-        merged = combine(both.drop("_incoming"))
-    else:
-        merged = keep_first(both, [*keys], [*(order or []), F.col("_incoming").asc()])
-        merged = merged.drop("_incoming")
-    nxt = (versions[-1] + 1) if versions else 0
-    target = f"{path.rstrip('/')}/v={nxt}"
-    merged.select(*df.columns).write.mode("overwrite").parquet(target)
-    for old in versions[:-keep_snapshots + 1] if keep_snapshots > 1 else versions:
-        remove_own_dir(spark, f"{path.rstrip('/')}/v={old}")
-    return nxt
-
-
-
 BUCKET_COL = "_bucket"
-# Target size of one hash bucket of a keyed table, in rows.
-ROWS_PER_BUCKET = 1_000_000
+# Hash buckets of a keyed table unless its creator asks for another number.
+# A write rewrites the buckets its rows fall in; choose about one bucket per
+# million rows that the table will hold.
+DEFAULT_BUCKETS = 16
+# The bucket of a file without rows that keeps the schema of an empty table.
+_NO_BUCKET = -1
 
 
 def bucket_of(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-_LAYOUT = re.compile(r"^_buckets=(\d+)$")
+_LAYOUT = re.compile(r"^_buckets-(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -239,7 +237,7 @@ def _fs(spark: SparkSession, path: str):
 
 def table_buckets(spark: SparkSession, path: str) -> int | None:
     """Bucket count recorded when a keyed table was created (an empty
-    ``_buckets=N`` marker file in its root), or None."""
+    ``_buckets-N`` marker file in its root), or None."""
     if not path_exists(spark, path):
         return None
     _, fs, jpath = _fs(spark, path)
@@ -250,16 +248,11 @@ def table_buckets(spark: SparkSession, path: str) -> int | None:
     return None
 
 
-def _buckets_for_new_table(df: DataFrame, path: str, buckets: int | None) -> int:
-    if buckets is None:
-        rows = df.count()
-        buckets = 1
-        while buckets * ROWS_PER_BUCKET < rows:
-            buckets *= 2
+def _create_keyed_table(df: DataFrame, path: str, buckets: int) -> None:
     jvm, fs, jpath = _fs(df.sparkSession, path)
     fs.mkdirs(jpath)
-    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, f"_buckets={buckets}"), True).close()
-    return buckets
+    df.limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BUCKET_COL}={_NO_BUCKET}")
+    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, f"_buckets-{buckets}"), True).close()
 
 
 def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
@@ -269,10 +262,9 @@ def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
     ``bucket_by``, default the key); a write rewrites only the buckets its
     rows fall in.
 
-    The bucket count is fixed when the table is created: ``buckets`` if
-    given, else about one bucket per ``ROWS_PER_BUCKET`` rows of the first
-    write (seed a table from its full dump, or pass ``buckets``, when it is
-    expected to grow).  It is recorded in the table's root as an empty ``_buckets=N`` file.
+    The number of buckets is fixed when the table is created: ``buckets``, or
+    ``DEFAULT_BUCKETS``.  An empty ``_buckets-N`` file in the table's root
+    records it.  A table created by an empty write can be read.
 
     This is :func:`write_daily` with the bucket as the partition, so the same
     idempotence holds.  ``bucket_by`` must be functionally determined by the
@@ -281,9 +273,8 @@ def write_keyed_buckets(df: DataFrame, path: str, keys: Sequence[str],
     spark = df.sparkSession
     count = table_buckets(spark, path)
     if count is None:
-        with held(df) as rows:
-            count = _buckets_for_new_table(rows, path, buckets)
-            return _write_buckets(rows, path, keys, order, count, bucket_by, combine)
+        count = buckets or DEFAULT_BUCKETS
+        _create_keyed_table(df, path, count)
     return _write_buckets(df, path, keys, order, count, bucket_by, combine)
 
 

@@ -8,8 +8,8 @@
   and day with state that expires behind an event-time watermark.
 * :func:`run_hourly_live` -- keep first-arrival device-days and the hourly
   counts of each touched day.
-* :func:`run_new_devices` -- keep per-device first-seen state and the count
-  of devices first seen per day.
+* :func:`run_first_seen` -- keep the per-device first-seen table, from which
+  the devices first seen per day are counted.
 
 Every job takes a stream of transport-shaped messages (``partition, offset,
 arrival, value``) from :mod:`shoppulse.sources.topics` and a checkpoint
@@ -20,35 +20,61 @@ from __future__ import annotations
 
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoppulse.functions import timecols as T
 from shoppulse.operators import activity, logs
+from shoppulse.session import path_exists
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import (BUCKET_COL, held, read_keyed_buckets, write_daily,
+from shoppulse.sinks.tables import (BUCKET_COL, held, in_days, read_keyed_buckets, write_daily,
                                     write_keyed_buckets, write_partitioned)
 from shoppulse.streaming.runner import run_file_sink, run_foreach_batch
 
 DAY_TABLE_ORDER = ("ts", "arrival", "partition", "offset")
 ARRIVAL_ORDER = ("arrival", "partition", "offset")
-# Redelivered copies of a message carry the same arrival instant; the
-# de-duplication state of a message is dropped this long after it.
-REDELIVERY_WINDOW = "1 hour"
 # Default event-time delay for the expiring launch de-duplication; at least
 # a whole local day plus the zone offset so a day is complete before its
 # state goes.
 DEDUP_DELAY = "48 hours"
 
 
-def distinct_stream(messages: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """A message stream without redelivered copies (same partition and
-    offset), keeping de-duplication state only ``window`` past arrival."""
-    return (messages.withWatermark("arrival", window)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+ROUTED_SCHEMA = ("`partition` int, `offset` bigint, value string, topic string, "
+                 "ingest_date date, batch_id bigint")
+
+
+def _not_routed_before(rows: DataFrame, topics_path: str, batch_id: int) -> DataFrame:
+    """``rows`` without messages that earlier micro-batches have written.
+
+    A redelivered copy carries the arrival instant and offset of its message,
+    so only the batch's arrival days and range of offsets are looked up.
+    """
+    spark = rows.sparkSession
+    reach = rows.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+    if reach["low"] is None or not path_exists(spark, topics_path):
+        return rows
+    days = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+    written = (spark.read.schema(ROUTED_SCHEMA).parquet(topics_path)
+               .where(in_days("ingest_date", days) & (F.col("batch_id") != batch_id)
+                      & F.col("offset").between(reach["low"], reach["high"]))
+               .select("partition", "offset"))
+    return rows.join(written, ["partition", "offset"], "left_anti")
+
+
+def log_collect_batch_writer(archive_path: str, topics_path: str):
+    """foreachBatch function: archive and route the messages of a batch that
+    no earlier batch has written.  A replayed batch replaces its own files."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        routed = logs.route_logs(logs.distinct_messages(batch)).withColumn(
+            "ingest_date", T.local_date(T.instant_to_local(F.col("arrival"), "UTC")))
+        with held(routed) as rows, held(_not_routed_before(rows, topics_path, batch_id)) as fresh:
+            files.archive_logs(fresh, archive_path, batch_id)
+            write_partitioned(
+                fresh.select("partition", "offset", "value", "topic", "ingest_date")
+                .withColumn("batch_id", F.lit(batch_id)),
+                topics_path, "topic", "ingest_date", "batch_id")
+    return write
 
 
 def run_log_collect(messages: DataFrame, archive_path: str, topics_path: str,
@@ -56,14 +82,11 @@ def run_log_collect(messages: DataFrame, archive_path: str, topics_path: str,
     """Archive raw bodies by UTC arrival day and write routed messages
     (``partition, offset, topic, value``) under one folder per topic.
 
-    Two file-sink queries with their own checkpoints under ``checkpoint``.
+    Every message is written once, however late it is read and whatever the
+    order of arrival.
     """
-    msgs = distinct_stream(messages)
-    archive = files.archive_logs(msgs, archive_path, f"{checkpoint}/archive", trigger)
-    routed = logs.route_logs(msgs).select("partition", "offset", "topic", "value")
-    topics = run_file_sink(routed, topics_path, f"{checkpoint}/topics",
-                           partition_by=["topic"], trigger=trigger)
-    return [archive, topics]
+    return [run_foreach_batch(messages, log_collect_batch_writer(archive_path, topics_path),
+                              checkpoint, trigger)]
 
 
 def first_rows_of_batch(launches: DataFrame, by: str) -> DataFrame:
@@ -214,63 +237,7 @@ def read_first_seen(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed_buckets(spark, path).select(*FIRST_SEEN_COLUMNS)
 
 
-FIRST_SEEN_CHANGE = "mid string, old_ts long, new_ts long"
-FIRST_SEEN_STATE = "first_ts long"
-
-
-def _first_seen_step(key, frames, state):
-    """Per device: lower the stored first launch time and report the move."""
-    new_ts = None
-    for frame in frames:
-        m = frame["ts"].min()
-        if pd.notna(m) and (new_ts is None or m < new_ts):
-            new_ts = int(m)
-    if new_ts is None:
-        return
-    old_ts = state.get[0] if state.exists else None
-    if old_ts is not None and old_ts <= new_ts:
-        return
-    state.update((new_ts,))
-    yield pd.DataFrame({"mid": [key[0]], "old_ts": [old_ts], "new_ts": [new_ts]},
-                       columns=["mid", "old_ts", "new_ts"]).astype({"old_ts": "Int64"})
-
-
-def first_seen_changes(launches: DataFrame) -> DataFrame:
-    """Stream of (mid, old_ts, new_ts) whenever a device's earliest launch
-    time is set or lowered; the per-device state lives in the state store
-    and is shuffled by ``mid`` (a hot device costs one state row)."""
-    return (launches.select("mid", "ts").groupBy("mid").applyInPandasWithState(
-        _first_seen_step, FIRST_SEEN_CHANGE, FIRST_SEEN_STATE, "append",
-        GroupStateTimeout.NoTimeout))
-
-
-def _utc_day(ms_col: str):
-    return T.local_date(T.epoch_ms_to_local(F.col(ms_col), "UTC"))
-
-
-def new_devices_batch_writer(deltas_path: str):
-    """foreachBatch function: per-day +1/-1 moves of first-seen devices,
-    stored under the batch id so that a replayed batch overwrites itself."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        plus = batch.select(_utc_day("new_ts").alias("log_date"), F.lit(1).alias("d"))
-        minus = batch.where(F.col("old_ts").isNotNull()).select(
-            _utc_day("old_ts").alias("log_date"), F.lit(-1).alias("d"))
-        moves = (plus.unionByName(minus).groupBy("log_date").agg(F.sum("d").alias("delta"))
-                 .where(F.col("delta") != 0).withColumn("batch_id", F.lit(batch_id)))
-        write_partitioned(moves, deltas_path, "batch_id")
-    return write
-
-
-def run_new_devices(messages: DataFrame, deltas_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Live count of devices first seen per day, from per-device state; a
-    late, earlier launch moves its device to the earlier day."""
-    changes = first_seen_changes(logs.launch_facts(messages))
-    return run_foreach_batch(changes, new_devices_batch_writer(deltas_path), checkpoint, trigger)
-
-
-def read_new_devices(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """(log_date, new_mid) from the stored per-batch moves."""
-    deltas = spark.read.parquet(deltas_path)
-    return (deltas.groupBy("log_date").agg(F.sum("delta").cast("bigint").alias("new_mid"))
-            .where(F.col("new_mid") > 0))
+def read_new_devices(spark: SparkSession, path: str) -> DataFrame:
+    """(log_date, new_mid) from the maintained first-seen table; a late,
+    earlier launch has moved its device to the earlier day."""
+    return activity.new_devices_from_first_seen(read_first_seen(spark, path))

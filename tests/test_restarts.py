@@ -85,10 +85,10 @@ def test_hourly_live_survives_restart(spark, tables_dir, scratch):
 
 
 def test_new_devices_survive_restart(spark, tables_dir, scratch):
-    moves, ck = f"{scratch}/moves", f"{scratch}/ck"
-    run_twice(tables_dir, "app_log", scratch, lambda: [live.run_new_devices(
-        stream_of(spark, f"{scratch}/landing"), moves, ck, BACKFILL_TRIGGER)])
-    assert_same(live.read_new_devices(spark, moves), duck(tables_dir), ST.NEW_DEVICES_STREAM_SQL)
+    devices, ck = f"{scratch}/devices", f"{scratch}/ck"
+    run_twice(tables_dir, "app_log", scratch, lambda: [live.run_first_seen(
+        stream_of(spark, f"{scratch}/landing"), devices, ck, BACKFILL_TRIGGER)])
+    assert_same(live.read_new_devices(spark, devices), duck(tables_dir), ST.NEW_DEVICES_STREAM_SQL)
 
 
 def test_dedup_launches_never_repeats_a_pair(spark, tables_dir, scratch):
@@ -201,3 +201,69 @@ def test_first_seen_replayed_piece_changes_nothing(spark, tables_dir, scratch):
     live.update_first_seen(late, path, 1)
     live.update_first_seen(early, path, 0)
     assert_same(live.read_first_seen(spark, path), duck(tables_dir), DEVICE_FIRST_SEEN_SQL)
+
+
+def test_log_collect_keeps_every_message_in_any_order(spark, tables_dir, scratch):
+    """One topic partition after another, with copies, and a replayed batch."""
+    from shoppulse.plans.common import app_log
+    from shoppulse.plans.landing import ARCHIVE_LOGS_SQL
+    from shoppulse.sinks.files import read_archive
+    write = live.log_collect_batch_writer(f"{scratch}/archive", f"{scratch}/topics")
+    msgs = app_log(spark, tables_dir).persist()
+    parts = sorted(r[0] for r in msgs.select("partition").distinct().collect())
+    batches = [msgs.where(F.col("partition") == p) for p in reversed(parts)]
+    batches.append(msgs.where(F.col("offset") % 3 == 0))
+    for batch_id, batch in enumerate(batches):
+        write(batch, batch_id)
+    write(batches[1], 1)
+    msgs.unpersist()
+    routed = spark.read.parquet(f"{scratch}/topics").select("partition", "offset", "topic", "value")
+    assert_same(routed, duck(tables_dir), ST.LOG_COLLECT_SQL)
+    assert_same(read_archive(spark, f"{scratch}/archive"), duck(tables_dir), ARCHIVE_LOGS_SQL)
+
+
+def test_streams_read_exports_stored_as_folders(spark, tables_dir, scratch):
+    rows = spark.read.parquet(f"{tables_dir}/app_log.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/tables/app_log.parquet")
+    assert_same(ST.dau_stream(spark, f"{scratch}/tables"), duck(tables_dir), ST.DAU_STREAM_SQL)
+
+
+def test_order_wide_survives_a_first_batch_without_orders(spark, tables_dir, scratch):
+    from shoppulse.plans.common import table
+    from shoppulse.sources.tables import read_topic
+    base = f"{scratch}/out"
+    order_live.seed_first_orders(
+        table(spark, tables_dir, "order_info").select("id", "user_id", "create_time"), f"{base}/firsts")
+    order_live.seed_users(table(spark, tables_dir, "user_info"), f"{base}/users")
+    write = order_live.order_wide_batch_writer(f"{base}/firsts", f"{base}/users", f"{base}/wide",
+                                               f"{base}/repairs", table(spark, tables_dir, "base_province"))
+    feed = read_topic(spark, tables_dir, "canal_feed")
+    write(feed.limit(0), 0)
+    write(feed, 1)
+    assert_same(order_live.read_order_wide(spark, f"{base}/wide", f"{base}/users", DIMENSION_AS_OF),
+                duck(tables_dir), ST.ORDER_WIDE_STREAM_SQL)
+
+
+def test_sale_detail_is_right_after_a_crash_before_the_measures(spark, tables_dir, scratch, monkeypatch):
+    from shoppulse.plans.common import table
+    from shoppulse.sources.tables import read_topic
+    state = f"{scratch}/state"
+    order_live.seed_sales(spark, table(spark, tables_dir, "order_info"), table(spark, tables_dir, "order_detail"),
+                          table(spark, tables_dir, "user_info"), state)
+    write = order_live.sale_detail_batch_writer(state)
+    feed = read_topic(spark, tables_dir, "canal_feed").persist()
+    lines_first = F.col("value").contains('"order_detail"')
+    write(feed.where(lines_first), 0)
+
+    def crash(*args):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(order_live, "refresh_measures", crash)
+        with pytest.raises(RuntimeError):
+            write(feed.where(~lines_first), 1)
+    write(feed.where(~lines_first), 1)
+    feed.unpersist()
+    detail = order_live.read_sale_detail(spark, state, table(spark, tables_dir, "sku_info"),
+                                         table(spark, tables_dir, "category_tree"))
+    assert_same(detail, duck(tables_dir), ST.SALE_DETAIL_STREAM_SQL)

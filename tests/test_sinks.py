@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.sinks import tables
@@ -23,7 +24,7 @@ def test_keyed_buckets_record_their_count_and_merge_idempotently(spark, scratch)
     first = rows(spark, [(1, 1, None, "a"), (2, 1, None, "b")])
     tables.write_keyed_buckets(first, path, ["id"], newest(), buckets=4)
     assert tables.table_buckets(spark, path) == 4
-    assert any(n.startswith("_buckets=4") for n in os.listdir(path))
+    assert any(n == "_buckets-4" for n in os.listdir(path))
     update = rows(spark, [(1, 2, None, "a2"), (3, 1, None, "c")])
     tables.write_keyed_buckets(update, path, ["id"], newest(), buckets=64)
     tables.write_keyed_buckets(update, path, ["id"], newest())
@@ -33,10 +34,33 @@ def test_keyed_buckets_record_their_count_and_merge_idempotently(spark, scratch)
     assert tables.table_buckets(spark, path) == 4
 
 
-def test_new_table_bucket_count_follows_its_size(spark, scratch):
+def test_a_table_created_by_an_empty_write_can_be_read_and_filled(spark, scratch):
     path = f"{scratch}/t"
-    tables.write_keyed_buckets(rows(spark, [(1, 1, None, "a")]), path, ["id"], newest())
-    assert tables.table_buckets(spark, path) == 1
+    tables.write_keyed_buckets(rows(spark, []), path, ["id"], newest())
+    assert tables.read_keyed_buckets(spark, path).count() == 0
+    tables.write_keyed_buckets(rows(spark, [(i, 1, None, "a") for i in range(200)]), path, ["id"], newest())
+    assert tables.table_buckets(spark, path) == tables.DEFAULT_BUCKETS
+    assert tables.read_keyed_buckets(spark, path).count() == 200
+    filled = [n for n in os.listdir(path) if n.startswith("_bucket=") and n != "_bucket=-1"]
+    assert len(filled) == tables.DEFAULT_BUCKETS
+
+
+def test_an_interrupted_overwrite_is_completed_by_the_next_write(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    write = lambda data: tables.write_daily(rows(spark, data), path, "day", keys=["id", "day"], order=newest())
+    write([(1, 1, d1, "a"), (2, 1, d1, "b")])
+
+    def crash(df, path, *cols):  # after the old files are gone
+        spark.read.parquet(path).limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={d1}")
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "write_partitioned", crash)
+        with pytest.raises(RuntimeError):
+            write([(3, 1, d1, "c")])
+    write([(4, 1, d2, "d")])
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
 
 
 def test_daily_merge_rewrites_only_touched_days_including_unknown_day(spark, scratch):
