@@ -160,3 +160,20 @@ def version_order_desc() -> list[Column]:
     """Newest first: envelope version, position in it, then arrival."""
     return [F.col("version").desc_nulls_last(), F.col("pos").desc(),
             F.col("arrival").desc(), F.col("offset").desc()]
+
+
+def feed_differences(canal: DataFrame, maxwell: DataFrame) -> DataFrame:
+    """Rows for which the two feeds delivered different numbers of changes:
+    ``table, row_id, canal_changes, maxwell_changes``.
+
+    Both inputs are change rows.  A change counts once however often its
+    message was resent; changes without a row id are ignored.
+    """
+    both = (route_changes(canal).withColumn("_canal", F.lit(1))
+            .unionByName(route_changes(maxwell).withColumn("_canal", F.lit(0)))
+            .where(F.col("row_id").isNotNull())
+            .select("table", "row_id", "version", "pos", "_canal").distinct())
+    counts = both.groupBy("table", "row_id").agg(
+        F.count_if(F.col("_canal") == 1).alias("canal_changes"),
+        F.count_if(F.col("_canal") == 0).alias("maxwell_changes"))
+    return counts.where("canal_changes != maxwell_changes")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.operators import activity, logs, sketches
+from shoppulse.operators import activity, logs, sessions, sketches
 from shoppulse.plans.common import LAUNCHES_SQL, REPORT_DATE, app_log, launches
 from shoppulse.session import work_dir
 from shoppulse.streaming import activity as live
@@ -298,3 +298,30 @@ def new_devices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     exact = activity.new_devices(launches(spark, tables_dir))
     return exact.select("log_date", F.col("new_mid").cast("double").alias("new_mid_estimate"))
 
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's visits, separated by half an hour of silence."""
+    return sessions.device_sessions(app_log(spark, tables_dir))
+
+
+DEVICE_SESSIONS_SQL = f"""
+WITH {LAUNCHES_SQL},
+m AS (
+  SELECT json_extract_string(j, '$.common.mid') AS mid, CAST(json_extract(j, '$.ts') AS BIGINT) AS ts,
+         topic = 'start' AS launch,
+         NOT list_contains(json_keys(j), 'start') AND json_type(j, '$.page') = 'OBJECT' AS page
+  FROM routed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+    AND json_type(j, '$.common.mid') = 'VARCHAR'
+),
+g AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts) > 1800000 THEN 1 ELSE 0 END AS opens
+  FROM m
+),
+v AS (
+  SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM g
+)
+SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS messages,
+       count(*) FILTER (launch) AS launches, count(*) FILTER (page) AS page_views
+FROM v GROUP BY mid, visit
+"""

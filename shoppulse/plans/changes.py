@@ -398,3 +398,25 @@ SKU_DIMENSION_MERGE_SQL = f"""
 WITH {CANAL_ROWS_SQL}, {SKU_MERGE_CTE_SQL}
 SELECT * FROM skus_merged
 """
+
+
+def feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the business tables for which one feed delivered fewer changes."""
+    return cdc.feed_differences(canal_feed_changes(spark, tables_dir),
+                                maxwell_feed_changes(spark, tables_dir))
+
+
+FEED_RECONCILIATION_SQL = f"""
+WITH {CANAL_ROWS_SQL}, {MAXWELL_ROWS_SQL},
+b AS (
+  SELECT DISTINCT 1 AS canal, "table", json_extract_string(r, '$.id') AS row_id, version, pos
+  FROM canal WHERE {ROUTE_FILTER_SQL}
+  UNION ALL
+  SELECT DISTINCT 0, "table", json_extract_string(r, '$.id'), version, 0
+  FROM maxwell WHERE {ROUTE_FILTER_SQL}
+)
+SELECT "table", row_id, count(*) FILTER (canal = 1) AS canal_changes,
+       count(*) FILTER (canal = 0) AS maxwell_changes
+FROM b WHERE row_id IS NOT NULL GROUP BY "table", row_id
+HAVING count(*) FILTER (canal = 1) <> count(*) FILTER (canal = 0)
+"""

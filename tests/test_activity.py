@@ -23,6 +23,7 @@ CASES = [
     ("device_first_seen", A.device_first_seen, A.DEVICE_FIRST_SEEN_SQL),
     ("dau_daily_series", A.dau_daily_series, A.DAU_DAILY_SERIES_SQL),
     ("kpi_summary", A.kpi_summary, A.KPI_SUMMARY_SQL),
+    ("device_sessions", A.device_sessions, A.DEVICE_SESSIONS_SQL),
     ("dau_retention", A.dau_retention, A.DAU_RETENTION_SQL),
 ]
 

@@ -17,6 +17,7 @@ CASES = [
     ("upsert_dimension", C.upsert_dimension, C.UPSERT_DIMENSION_SQL, ()),
     ("user_dimension_merge", C.user_dimension_merge, C.USER_DIMENSION_MERGE_SQL, ()),
     ("users_by_age_band", C.users_by_age_band, C.USERS_BY_AGE_BAND_SQL, ()),
+    ("feed_reconciliation", C.feed_reconciliation, C.FEED_RECONCILIATION_SQL, ()),
     ("sku_dimension_merge", C.sku_dimension_merge, C.SKU_DIMENSION_MERGE_SQL, ()),
 ]
 

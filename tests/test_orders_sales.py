@@ -21,6 +21,7 @@ CASES = [
     ("search_sales", S.search_sales, S.SEARCH_SALES_SQL),
     ("buyer_mix", S.buyer_mix, S.BUYER_MIX_SQL),
     ("sales_by_province", S.sales_by_province, S.SALES_BY_PROVINCE_SQL),
+    ("order_line_revenue", S.order_line_revenue, S.ORDER_LINE_REVENUE_SQL),
     ("province_sales_daily", S.province_sales_daily, S.PROVINCE_SALES_DAILY_SQL),
 ]
 
