@@ -31,28 +31,31 @@ FEATURES, LEAST_EVIDENCE = 1000, 15.0
 BEGINNINGS = (4, 5, 6, 7, 8)
 FOLDS = 3
 THRESHOLD = 0.5
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: ASCII bytes that are neither digits nor letters stand between words.
 SEPARATES = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
-def _features(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct word beginnings of a batch, and pairs (row, number of the beginning)."""
+def _features(column: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The word beginnings of a batch, or the ``known`` ones, and sorted pairs
+    (row, number of the beginning), each once."""
     data, starts = text_bytes(column)
-    found, rows = words(data, starts, SEPARATES)
+    found, row = words(data, starts, SEPARATES)
     coded = found.dictionary_encode()
-    distinct = pc.utf8_lower(coded.dictionary.cast(pa.string()))
-    marked = pc.binary_join_element_wise(distinct, "$", "")
+    marked = pc.binary_join_element_wise(pc.utf8_lower(coded.dictionary.cast(pa.string())), "$", "")
     cuts = pa.chunked_array([pc.utf8_slice_codeunits(marked, 0, n) for n in BEGINNINGS]).combine_chunks()
     cuts = cuts.dictionary_encode()
-    numbers = cuts.indices.to_numpy().reshape(len(BEGINNINGS), -1)
-    spread = len(cuts.dictionary) or 1
+    names, numbers, word = cuts.dictionary, cuts.indices.to_numpy(), coded.indices.to_numpy()
+    if known is not None:
+        names, numbers = known, pc.index_in(names, known).fill_null(-1).to_numpy()[numbers]
+    numbers = numbers.reshape(len(BEGINNINGS), -1).astype(np.int64)
+    telling = (numbers >= 0).any(axis=0)[word]
     # Each text counts a word, and then a beginning, once.
-    once = np.unique(rows * (len(distinct) or 1) + coded.indices.to_numpy())
-    row, word = np.divmod(once, len(distinct) or 1)
-    pairs = np.unique((row * spread + numbers[:, word]).ravel())
-    return cuts.dictionary, *np.divmod(pairs, spread)
+    distinct, spread = max(numbers.shape[1], 1), max(len(names), 1)
+    row, word = np.divmod(np.unique(row[telling] * distinct + word[telling]), distinct)
+    pairs = (row * spread + numbers[:, word])[numbers[:, word] >= 0]
+    return names, *np.divmod(np.unique(pairs), spread)
 
 
 def _counted(labelled: DataFrame, categories) -> DataFrame:
@@ -107,10 +110,9 @@ def train(labelled: DataFrame, categories=CATEGORIES) -> dict:
 
     def present(batches):
         for batch in sliced(batches, "text", BATCH_BYTES):
-            names, row, feature = _features(batch.column("text"))
-            known = pc.is_in(names, pa.array(features, names.type)).to_numpy(zero_copy_only=False)[feature]
-            ends = np.searchsorted(row[known], np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, names.take(pa.array(feature[known])))
+            names, row, feature = _features(batch.column("text"), pa.array(features, pa.string()))
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, names.take(pa.array(feature)))
             yield pa.RecordBatch.from_arrays(
                 [lists, batch.column("fold"), *[batch.column(c) for c in categories]],
                 ["found", "fold", *categories])
@@ -147,9 +149,7 @@ def train(labelled: DataFrame, categories=CATEGORIES) -> dict:
 
 def probabilities(column: pa.Array, model: dict) -> list[np.ndarray]:
     """The probability of every category for each text, in the order of the chain."""
-    names, row, feature = _features(column)
-    place = pc.index_in(names, pa.array(model["features"], names.type)).fill_null(-1).to_numpy()[feature]
-    row, place = row[place >= 0], place[place >= 0]
+    _, row, place = _features(column, pa.array(model["features"], pa.string()))
     n_features, earlier = len(model["features"]), []
     for intercept, weights in model["chain"].values():
         logit = np.full(len(column), intercept, float)
