@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import materialise
+from shoppulse.llm.tables import materialise, stored_result
 
 
 def _starred(edges: DataFrame, large: bool) -> DataFrame:
@@ -27,6 +27,7 @@ def _starred(edges: DataFrame, large: bool) -> DataFrame:
     return moved.toDF("a", "b").where("a != b").distinct()
 
 
+@stored_result
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest connected node.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key
+from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key, stored_result
 
 #: Words in a row that count as a shared passage.
 SPAN = 10
@@ -62,6 +62,7 @@ def _windows(n: int) -> Column:
     ).otherwise(F.array().cast("array<struct<start:int,end:int,window:bigint>>"))
 
 
+@stored_result
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Passages that documents share with benchmark items.

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import WHITE_SPACE, join_side, keep_rows, materialise, read_table, row_key
+from shoppulse.llm.tables import WHITE_SPACE, join_side, keep_rows, materialise, read_table, row_key, stored_result
 
 #: Characters of the squeezed text that the second refinement step hashes.
 PREFIX_CHARS = 256
 
 
+@stored_result
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  digest_all: bool = False) -> DataFrame:
     """Group texts that are equal once all white space is deleted.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import WORD, join_side, materialise, read_table, row_key
+from shoppulse.llm.tables import WORD, join_side, materialise, read_table, row_key, stored_result
 
 #: Weights given to the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -89,6 +89,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("below") + (F.col("rest") * 2 > F.col("edge_size")).cast("long")).alias("below"))
 
 
+@stored_result
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
     """How often each document is taken: ``row_key``, ``id``, ``size`` (words),

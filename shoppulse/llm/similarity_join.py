@@ -9,8 +9,9 @@ compared.
 
 Groups of many similar texts do not lead to all their pairs: each text is
 first compared with the text nearest to the common core of its group.  What
-this connects is one component, and only pairs between different components
-are looked at afterwards.  No link that could join two components is lost.
+this connects is one component, and components are joined in the same way
+as long as that finds many links.  Then all pairs between different components are
+looked at, so no link that could join two of them is lost.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.components import components
 from shoppulse.llm.shingles import mixed, shingles
-from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key
+from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key, stored_result
 from shoppulse.llm.textbytes import sliced
 
 #: Global orders: the first yields candidates, the others confirm them.
@@ -73,34 +74,28 @@ def _commonness(texts: DataFrame, size: int) -> np.ndarray:
     return np.minimum(doublings, 63).astype(np.uint8)
 
 
-def _sets(texts: DataFrame, size: int, similarity: Fraction) -> DataFrame:
-    """For each text the hash of its shingle set (``node``), its size and its
-    prefix under each order."""
-    common = texts.sparkSession.sparkContext.broadcast(_commonness(texts, size))
+def _prefix(own: np.ndarray, common: np.ndarray, order: int, similarity: Fraction) -> np.ndarray:
+    """The first shingles of a set: those of which similar sets share one."""
+    first = len(own) - _ceil(similarity * len(own)) + 1 if len(own) else 0
+    rank = common[own & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(58)
+    return own[np.argsort(rank | (mixed(own, order + 1) >> np.uint64(6)), kind="stable")[:first]]
+
 
+def _sets(texts: DataFrame, common, size: int, similarity: Fraction) -> DataFrame:
+    """For each text the hash of its shingle set (``node``), its size and its
+    prefix under the first order."""
     def describe(batches):
         for batch in sliced(batches, "text", BATCH_BYTES):
             hashes, ends = shingles(batch.column("text"), size)
-            nodes, sizes, prefixes = [], [], [[] for _ in range(ORDERS)]
-            for start, end in zip(ends[:-1], ends[1:]):
-                own = np.unique(hashes[start:end])
-                nodes.append(xxhash.xxh3_64_intdigest(own.tobytes()))
-                sizes.append(len(own))
-                first = len(own) - _ceil(similarity * len(own)) + 1 if len(own) else 0
-                rank = common.value[own & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(58)
-                for k, prefix in enumerate(prefixes):
-                    order = np.argsort(rank | (mixed(own, k + 1) >> np.uint64(6)), kind="stable")
-                    prefix.append(own[order[:first]])
+            sets = [np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:])]
+            nodes = [xxhash.xxh3_64_intdigest(own.tobytes()) for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key"), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array(sizes, pa.int32()), *map(_lists, prefixes)],
-                ["row_key", "node", "n", *_PREFIXES])
+                 pa.array([len(own) for own in sets], pa.int32()),
+                 _lists([_prefix(own, common.value, 0, similarity) for own in sets])],
+                ["row_key", "node", "n", "prefix"])
 
-    return texts.mapInArrow(describe, "row_key long, node long, n int, "
-                            + ", ".join(f"{name} array<long>" for name in _PREFIXES))
-
-
-_PREFIXES = [f"prefix{k}" for k in range(ORDERS)]
+    return texts.mapInArrow(describe, "row_key long, node long, n int, prefix array<long>")
 
 
 def _ceil(value: Fraction) -> int:
@@ -113,40 +108,88 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+@stored_result
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, size: int,
+            similarity: Fraction) -> DataFrame:
     """The pairs ``a``, ``b`` that really are similar enough."""
     pairs = materialise(pairs, "similar-candidates")
     nodes = join_side(materialise(
         pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "similar-nodes"), 16)
-    chosen = materialise(sets.join(nodes, "node", "left_semi"), "similar-sets")
-    confirming = chosen.select("node", *_PREFIXES[1:])
-    agreed = pairs
-    for side in "ab":
-        agreed = agreed.join(confirming.toDF(side, *[f"{side}_{p}" for p in _PREFIXES[1:]]), side)
-    for p in _PREFIXES[1:]:
-        agreed = agreed.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    agreed = materialise(agreed.select("a", "b"), "similar-agreed")
+    chosen = materialise(sets.select("row_key", "node").join(nodes, "node", "left_semi")
+                         .dropDuplicates(["node"]), "similar-chosen")
     bodies = materialise(
-        texts.join(join_side(chosen.select("row_key", "node"), 24), "row_key")
-        .dropDuplicates(["node"]).select("node", "text"), "similar-texts")
+        texts.join(join_side(chosen, 24), "row_key").dropDuplicates(["node"]).select("node", "text"),
+        "similar-texts")
+
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        # Every other order must confirm the candidates before the sets are compared.
+        for order in range(1, ORDERS):
+            if not np.isin(*(_prefix(own, common.value, order, similarity) for own in (x, y))).any():
+                return False
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return both * similarity.denominator >= similarity.numerator * (len(x) + len(y) - both)
 
     def verify(batches):
         for batch in sliced(batches, "text_a", BATCH_BYTES):
             (one, at), (two, to) = (shingles(batch.column(c), size) for c in ("text_a", "text_b"))
-            good = []
-            for i in range(batch.num_rows):
-                x, y = np.unique(one[at[i]:at[i + 1]]), np.unique(two[to[i]:to[i + 1]])
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(both * similarity.denominator
-                            >= similarity.numerator * (len(x) + len(y) - both))
+            good = [similar(np.unique(one[at[i]:at[i + 1]]), np.unique(two[to[i]:to[i + 1]]))
+                    for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return materialise(
-        agreed.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-        .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "similar-links")
+    return (pairs.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+
+
+@stored_result
+def _between(shared: DataFrame, part: DataFrame | None) -> DataFrame:
+    """Rows of the shingles that still connect different components."""
+    placed = shared.withColumn("part", F.col("node")) if part is None else shared.join(
+        join_side(part, 16), "node", "left").select(
+        "token", "at", "n", "node", F.coalesce("component", "node").alias("part"))
+    several = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    return placed.join(several.where("low != high").select("token"), "token")
+
+
+def _enough(similarity: Fraction):
+    """Whether the sets of sides a and b can be similar enough: they share at
+    most what follows their common shingle."""
+    top, bottom = similarity.numerator, similarity.denominator
+    return F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) * (top + bottom) >= (
+        F.col("n_a") + F.col("n_b")) * top
 
 
+def _sided(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "n", "node", "part")])
+
+
+def _nearest_pairs(open_rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """One pair for each component: its text nearest to the core of those that
+    share a shingle with it, and that core.
+
+    The core is the text with the fewest rare shingles before the shared one.
+    """
+    best = open_rows.groupBy("token", "part").agg(F.min(F.struct("at", "n", "node")).alias("best"))
+    best = best.select("token", "best.*", "part")
+    core = best.groupBy("token").agg(F.min(F.struct("at", "n", "node", "part")).alias("core")).select(
+        "token", "core.*")
+    return (
+        _sided(best, "a").join(_sided(core, "b"), "token").where("part_a != part_b").where(_enough(similarity))
+        .groupBy("part_a", "node_a", "node_b").count()
+        .groupBy("part_a").agg(F.max(F.struct("count", "node_a", "node_b")).alias("pair"))
+        .select(F.least("pair.node_a", "pair.node_b").alias("a"),
+                F.greatest("pair.node_a", "pair.node_b").alias("b")).distinct())
+
+
+def _all_pairs(open_rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """Every pair between components that may be similar enough."""
+    return (
+        _sided(open_rows, "a").join(_sided(open_rows, "b"), "token")
+        .where("part_a != part_b and node_a < node_b").where(_enough(similarity))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
+@stored_result
 def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction = Fraction(8, 10),
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Connect the texts whose sets of ``size``-word shingles have a Jaccard
@@ -161,42 +204,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
     similarity = Fraction(similarity).limit_denominator(1000)
     texts = docs.select(row_key(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    described = materialise(_sets(texts.select("row_key", "text"), size, similarity), "similar-described")
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(texts, size))
+    described = materialise(_sets(texts.select("row_key", "text"), common, size, similarity), "similar-sets")
     # Equal sets are one node from here on.
-    sets = described.where("n > 0").dropDuplicates(["node"])
-    tokens = sets.select("node", "n", F.posexplode("prefix0").alias("at", "token")).repartition("token")
-    # The text nearest to the core of those that share a shingle has the
-    # fewest rare shingles before it.
-    hubs = tokens.groupBy("token").agg(
-        F.count("*").alias("nodes"), F.min(F.struct("at", "n", "node"))["node"].alias("hub"))
-    shared = materialise(tokens.join(hubs.where("nodes > 1").drop("nodes"), "token"), "similar-tokens")
-
-    nearest = (
-        shared.where("node != hub").groupBy("node", "hub").count()
-        .groupBy("node").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub")))
-    pairs = nearest.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = _linked(pairs, described, texts, size, similarity)
-
-    # Shingles that still connect different components.
-    part = components(links)
-    placed = materialise(
-        shared.join(part, "node", "left").select(
-            "token", "at", "n", "node", F.coalesce("component", "node").alias("part")), "similar-placed")
-    mixed_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
-        "low != high").select("token")
-    open_rows = materialise(placed.join(mixed_tokens, "token", "left_semi"), "similar-open")
-    x, y = (open_rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "n", "node", "part")])
-            for side in "ab")
-    top, bottom = similarity.numerator, similarity.denominator
-    # The sets can share at most what follows their common shingle.
-    enough = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) * (top + bottom) >= (
-        F.col("n_a") + F.col("n_b")) * top
-    rest = (
-        x.join(y, "token").where("part_a != part_b and node_a < node_b").where(enough)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    links = links.union(_linked(rest, described, texts, size, similarity))
+    sets = described.where("n > 0").select("node", "n", "prefix").dropDuplicates(["node"])
+    tokens = sets.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    several = tokens.groupBy("token").count().where("count > 1").select("token")
+    shared = materialise(tokens.join(several, "token"), "similar-tokens")
+    links, part, nearest, joined = None, None, True, 0
+    while True:
+        open_rows = _between(shared, part)
+        pairs = _nearest_pairs(open_rows, similarity) if nearest else _all_pairs(open_rows, similarity)
+        found = _linked(pairs, described, texts, common, size, similarity)
+        links = found if links is None else links.union(found)
+        part = components(links)
+        if not nearest:
+            break
+        # Later rounds find little; the last one, over all pairs, finds the rest.
+        new = found.count()
+        joined, nearest = joined + new, new * 10 > joined + new
 
-    part = components(links)
     rows = texts.select("row_key", "id").join(
         described.select("row_key", "node", "n").dropDuplicates(["row_key"]), "row_key")
     placed = materialise(

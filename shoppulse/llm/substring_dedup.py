@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.shingles import mixed
 from shoppulse.llm.suffix_array import common_prefixes, suffix_array
-from shoppulse.llm.tables import join_side, materialise, read_table, row_key
+from shoppulse.llm.tables import join_side, materialise, read_table, row_key, stored_result
 from shoppulse.llm.textbytes import sliced, text_bytes
 
 #: Bytes of a passage.
@@ -214,6 +214,7 @@ def _merged(batches):
         yield pa.RecordBatch.from_arrays([*map(pa.array, left)], ["row_key", "start", "end"])
 
 
+@stored_result
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges of passages that also start earlier.
 
@@ -236,7 +237,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row its ``id``, the ``kept`` bytes and the ``spans`` removed
     (null if there are none).  A null text is empty."""
-    spans = materialise(repeated_spans(docs, id_col, text_col), "passages-spans")
+    spans = repeated_spans(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     joined = texts.join(join_side(spans, 100), "row_key", "left").select("id", "text", "spans")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import materialise, read_table
+from shoppulse.llm.tables import materialise, read_table, stored_result
 from shoppulse.llm.textbytes import IS_SPACE, LOWER, row_sums, sliced, text_bytes, words
 
 #: A word sequence counts when it is at least this share of the training
@@ -181,6 +181,7 @@ def predicted(tree: dict, last: np.ndarray, one: np.ndarray, two: np.ndarray) ->
     return p
 
 
+@stored_result
 def score(docs: DataFrame, trains, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where ``trains`` holds, and score all rows.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.session import work_dir
+from shoppulse.session import remove_own_dir, work_dir
 
 #: Largest join side, in estimated bytes, that is sent to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -19,15 +21,46 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: Folders stored by the operators that are running, innermost last.
+_stored: list[list[str]] = []
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it back.
 
     This cuts the lineage and lets several later steps read the rows without
-    computing them again; a lost executor only costs a re-read.
+    computing them again; a lost executor only costs a re-read.  The shuffle
+    files behind the rows are not needed any more and go at once.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before or "false")
+    if _stored:
+        _stored[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_result(operator):
+    """Decorator: store the operator's result, then delete the intermediate
+    tables that it has stored."""
+    @functools.wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        _stored.append([])
+        try:
+            result = operator(*args, **kwargs)
+        finally:
+            made = _stored.pop()
+        kept = materialise(result, operator.__name__.strip("_"))
+        for path in made:
+            remove_own_dir(result.sparkSession, path)
+        return kept
+    return run
 
 
 def join_side(df: DataFrame, row_bytes: int) -> DataFrame:
