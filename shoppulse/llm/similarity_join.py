@@ -36,6 +36,9 @@ ORDERS = 3
 #: shingles less well from rare ones, which costs time but loses nothing.
 COUNTERS = 1 << 20
 _PART = 1 << 12
+#: Groups of shingles in the outline by which pairs are sifted before their
+#: texts are fetched.
+OUTLINE_BITS = 2048
 BATCH_BYTES = 4 << 20
 
 
@@ -117,10 +120,46 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, size: i
         pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "similar-nodes"), 16)
     chosen = materialise(sets.select("row_key", "node").join(nodes, "node", "left_semi")
                          .dropDuplicates(["node"]), "similar-chosen")
+    def outline(batches):
+        """Which of ``OUTLINE_BITS`` groups of shingles each set has a member of."""
+        for batch in sliced(batches, "text", BATCH_BYTES):
+            hashes, ends = shingles(batch.column("text"), size)
+            sets = [np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:])]
+            bits = np.zeros((len(sets), OUTLINE_BITS), bool)
+            for row, own in zip(bits, sets):
+                row[(own >> np.uint64(20)) % np.uint64(OUTLINE_BITS)] = True
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array([len(own) for own in sets], pa.int32()),
+                 pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())],
+                ["node", "n", "bits"])
+
+    def may_be_similar(batches):
+        """Drop pairs whose outlines differ in more places than the sets may.
+
+        Each group that only one set has stands for at least one shingle that
+        the other lacks.
+        """
+        top, bottom = similarity.numerator, similarity.denominator
+        for batch in batches:
+            n_a, n_b = (batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE_BITS // 8)
+                    for c in ("bits_a", "bits_b"))
+            good = np.ones(batch.num_rows, bool)
+            for n, x, y in ((n_a, a, b), (n_b, b, a)):
+                shared = n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
+                good &= shared * (top + bottom) >= (n_a + n_b) * top
+            yield batch.select(["a", "b"]).filter(pa.array(good))
+
     bodies = materialise(
         texts.join(join_side(chosen, 24), "row_key").dropDuplicates(["node"]).select("node", "text"),
         "similar-texts")
 
+    outlines = materialise(bodies.mapInArrow(outline, "node long, n int, bits binary"), "similar-outlines")
+    pairs = materialise(
+        pairs.join(outlines.toDF("a", "n_a", "bits_a"), "a").join(outlines.toDF("b", "n_b", "bits_b"), "b")
+        .select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(may_be_similar, "a long, b long"),
+        "similar-outlined")
+
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
         # Every other order must confirm the candidates before the sets are compared.
         for order in range(1, ORDERS):
