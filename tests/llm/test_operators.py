@@ -166,20 +166,38 @@ def test_suffix_tree_scores(docs, rows, empty):
     assert suffix_tree.score(empty, F.lit(True)).count() == 0
 
 
-def test_suffix_tree_predictions_sum_to_one(docs):
+def test_suffix_tree_predictions_sum_to_one(docs, rows):
     import numpy as np
 
     texts = docs.select("text").na.fill("").withColumn("trains", F.lit(True))
-    counts = suffix_tree._word_counts(texts).cache()
-    tree = suffix_tree.grow(texts, counts)
-    assert len(tree["triples"])
-    known = np.arange(1, len(tree["words"]) + 1)
-    rare = 1 - tree["base"][1:].sum()
-    for two, one in [(0, 0), (0, 1), *{(t >> 40, t >> 20 & (1 << 20) - 1) for t in tree["triples"][:50].tolist()}]:
-        fill = lambda value, n: np.full(n, value, np.int64)
-        p = suffix_tree.predicted(tree, known, fill(one, len(known)), fill(two, len(known))).sum()
-        p += rare * suffix_tree.predicted(tree, fill(0, 1), fill(one, 1), fill(two, 1))[0]
-        assert p == pytest.approx(1)
+    tree, _, norm = suffix_tree.grow(texts)
+    found = {r.key % 2**64: r for r in tree.collect()}
+    tokens = [[*words(r[1]), "\n"] for r in rows]
+    known = sorted({w for t in tokens for w in t})
+    last = suffix_tree.word_keys([*known, "never seen"])
+    base = np.array([found[int(k)].base if int(k) in found else math.log10(0.5 / norm) for k in last])
+    assert sum(10 ** base) == pytest.approx(1)
+    changed = 0
+    for two, one in sorted({(t[i], t[i + 1]) for t in tokens for i in range(len(t) - 2)})[::20]:
+        two, one = suffix_tree.word_keys([two, one])
+        pairs = suffix_tree.joined_key(np.full_like(last, one), last)
+        context = suffix_tree.joined_key(np.array([two]), np.array([one]))
+        triples = suffix_tree.joined_key(np.full_like(last, context[0]), pairs)
+        # A sequence's value also holds what it gives, as a context, to the word after it.
+        own = lambda keys: np.array([found[int(k)].own if int(k) in found else 0.0 for k in keys])
+        log_p = base + own(pairs) + own(triples) + found[int(one)].passed + (
+            found[int(context[0])].passed if int(context[0]) in found else 0.0)
+        changed += any(own(triples))
+        assert sum(10 ** log_p) == pytest.approx(1)
+    assert changed
+
+
+def test_suffix_tree_keeps_rare_contexts_of_large_corpora(spark):
+    passage = "a small brass key opens the oldest door"
+    rows = [(i, passage) for i in range(4)] + [(4, "filler " * 5_000_000), (5, passage)]
+    found = suffix_tree.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 5)
+    held_out = found.where("id = 5").first()
+    assert held_out.score > held_out.base_score + 20
 
 
 def test_repeated_passages(docs, rows, empty):
