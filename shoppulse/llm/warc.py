@@ -99,12 +99,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page and read the archive back.
 
-    Columns: ``page_id``, ``payload_bytes``, ``payload_digest``,
-    ``record_type`` and ``refers_to``, the page whose response a revisit
-    stands for.
+    Columns: ``page_id``, ``payload_bytes`` and ``payload_digest``, both taken
+    from the payload as read back, ``record_type`` and ``refers_to``, the page
+    whose response a revisit stands for.
     """
     path = work_dir(spark, "warc")
     write_archive(read_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
     return read_archive(spark, path).select(
-        F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
-        "record_type", "refers_to")
+        F.col("id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")

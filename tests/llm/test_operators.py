@@ -296,3 +296,13 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert left.columns == docs.columns and left.where("toxic = 1").count() == 0
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == docs.count()
     assert toxicity.without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_page_records_describe_the_payloads_read_back(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "http://a", "<p>one</p>")], "page_id long, url string, html string").write.parquet(
+        f"{tmp_path}/pages.parquet")
+    read = warc.read_archive
+    # Payloads changed on purpose, to tell them from what is stored beside them.
+    monkeypatch.setattr(warc, "read_archive", lambda *a: read(*a).withColumn("payload", F.lit(b"other")))
+    found = warc.page_records(spark, str(tmp_path)).first()
+    assert (found.payload_bytes, found.payload_digest) == (5, hashlib.sha256(b"other").hexdigest())
