@@ -1,7 +1,8 @@
 """Near duplicates: texts whose sets of word shingles are similar enough.
 
-The join finds every pair of texts with a Jaccard similarity of at least
-``similarity`` without comparing all pairs.  Shingles are put in a global
+The join finds which texts are connected by pairs with a Jaccard similarity of
+at least ``similarity``, without comparing all pairs.  It does not list or
+count those pairs: within a group only some are looked at.  Shingles are put in a global
 order, rare ones first.  Two similar sets must then share a shingle among
 their first few (their prefixes), whatever the order is.  One order yields
 the candidates, the others must confirm them, and only then are the texts
