@@ -111,7 +111,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
         rows.join(join_side(suspects, 16), "row_key", "left_semi").dropDuplicates(["row_key"])
         .withColumn("hashes", _hashes(words_of("text")))
         .select("row_key", F.explode(windows).alias("w")).select("row_key", "w.*")
-        .join(join_side(item_windows, 64), "window")
+        .join(join_side(item_windows), "window")
         .groupBy("row_key").agg(
             F.array_sort(F.collect_set("item")).alias("items"),
             F.array_sort(F.collect_set(F.struct("start", "end"))).alias("windows")))

@@ -67,7 +67,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         inside = (F.shiftright(bucket, STEP_BITS) == F.col("below")) & (F.col("rest") > 0)
         edges = found.select(F.col("source").alias("_source"), "below", "rest")
         sums = (
-            sized.join(join_side(edges, 64), F.col("source").eqNullSafe(F.col("_source")))
+            sized.join(join_side(edges), F.col("source").eqNullSafe(F.col("_source")))
             .where(inside).groupBy("_source", bucket.alias("bucket"))
             .agg(F.sum("size").alias("size"), F.first("rest").alias("rest")))
         upward = Window.partitionBy("_source").orderBy("bucket")
@@ -107,7 +107,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     limits = thresholds(sized, materialise(source_targets(totals), "mixing-targets"))
     limits = limits.withColumnRenamed("source", "_source")
     taken_again = F.shiftrightunsigned("key", 64 - STEP_BITS * STEPS) < F.col("below")
-    return sized.join(join_side(limits, 64), F.col("source").eqNullSafe(F.col("_source"))).select(
+    return sized.join(join_side(limits), F.col("source").eqNullSafe(F.col("_source"))).select(
         "row_key", "id", "size", "source_size", "target",
         (F.col("copies") + taken_again.cast("long")).alias("copies"))
 

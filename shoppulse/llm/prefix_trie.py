@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import WORD, materialise
+from shoppulse.llm.tables import WORD, materialise, stored_result
 
 #: Ids that are joined to one text at a time lie in a range of this width.
 ID_RANGE = 1 << 16
@@ -150,6 +150,7 @@ def ends_digests(ends: DataFrame) -> DataFrame:
     return ordered.mapInArrow(digest, "depth long, key_a long, key_b long, ends_sha256 string")
 
 
+@stored_result
 def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Every node with its figures and the digest of the ids that end there.
 

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import materialise, read_table
+from shoppulse.llm.tables import materialise, read_table, temporary_tables
 from shoppulse.llm.textbytes import sliced, text_bytes
 
 #: Labelled rows used for training, at most, picked by a hash of their id.
@@ -146,7 +146,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, label_col: str = "qualit
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # The sample is bounded, so it can go to every executor.
     sample = texts.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).select("text", "good")
-    return train(materialise(sample, "quality-sample"))
+    with temporary_tables(docs.sparkSession):
+        return train(materialise(sample, "quality-sample"))
 
 
 def _score(model: dict) -> Column:

@@ -240,7 +240,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = repeated_spans(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row_key"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = texts.join(join_side(spans, 100), "row_key", "left").select("id", "text", "spans")
+    joined = texts.join(join_side(spans), "row_key", "left").select("id", "text", "spans")
 
     def cut(batches):
         for batch in batches:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import functools
+import threading
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-#: Folders stored by the operators that are running, innermost last.
-_stored: list[list[str]] = []
+#: Folders that the operators running in this thread have stored.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleaning, _cleaning_lock = {"writes": 0, "before": "false"}, threading.Lock()
+
+
+@contextmanager
+def _without_shuffle_files(spark: SparkSession):
+    """Free the shuffle files of the queries that run inside, also when
+    several threads write at a time."""
+    with _cleaning_lock:
+        if not _cleaning["writes"]:
+            _cleaning["before"] = spark.conf.get(_CLEAN_UP, "false") or "false"
+            spark.conf.set(_CLEAN_UP, "true")
+        _cleaning["writes"] += 1
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            _cleaning["writes"] -= 1
+            if not _cleaning["writes"]:
+                spark.conf.set(_CLEAN_UP, _cleaning["before"])
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -35,41 +57,58 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    before = spark.conf.get(_CLEAN_UP, "false")
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
+    made = _stored.get()
+    if made is not None:
+        made.append(path)
+    with _without_shuffle_files(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEAN_UP, before or "false")
-    if _stored:
-        _stored[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Delete the tables that this thread stores inside the block at its end.
+
+    The block gets the list of their folders; what it takes out stays.
+    """
+    made: list[str] = []
+    outer = _stored.set(made)
+    try:
+        yield made
+    finally:
+        _stored.reset(outer)
+        for path in made:
+            remove_own_dir(spark, path)
+
+
 def stored_result(operator):
     """Decorator: store the operator's result, then delete the intermediate
     tables that it has stored."""
     @functools.wraps(operator)
     def run(*args, **kwargs) -> DataFrame:
-        _stored.append([])
-        try:
-            result = operator(*args, **kwargs)
-        finally:
-            made = _stored.pop()
-        kept = materialise(result, operator.__name__.strip("_"))
-        for path in made:
-            remove_own_dir(result.sparkSession, path)
+        with temporary_tables(SparkSession.active()) as made:
+            kept = materialise(operator(*args, **kwargs), operator.__name__.strip("_"))
+            path = made.pop()
+        outer = _stored.get()
+        if outer is not None:
+            outer.append(path)
         return kept
     return run
 
 
-def join_side(df: DataFrame, row_bytes: int) -> DataFrame:
+def join_side(df: DataFrame, row_bytes: int | None = None) -> DataFrame:
     """``df`` as the smaller side of a join.
 
-    It is counted first: up to ``BROADCAST_BYTES`` it is broadcast, beyond
-    that Spark shuffles both sides.  Use it on stored or small frames.
+    It is measured first: up to ``BROADCAST_BYTES`` it is broadcast, beyond
+    that Spark shuffles both sides.  Give ``row_bytes`` where all columns have
+    a fixed size; otherwise the rows' contents are added up.  Use it on stored
+    or small frames.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    if row_bytes is None:
+        size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    else:
+        size = df.count() * row_bytes
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def row_key(id_col: str, text_col: str) -> Column:

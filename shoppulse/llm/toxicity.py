@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm.tables import materialise, read_table
+from shoppulse.llm.tables import materialise, read_table, temporary_tables
 from shoppulse.llm.textbytes import sliced, text_bytes, words
 
 #: Label columns in the order of the chain; the last one decides.
@@ -175,7 +175,8 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # The sample is bounded, so it can go to every executor.
     sample = texts.join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).drop("_id")
-    return train(materialise(sample, "toxicity-sample"), categories)
+    with temporary_tables(docs.sparkSession):
+        return train(materialise(sample, "toxicity-sample"), categories)
 
 
 def with_toxicity(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
@@ -201,7 +202,11 @@ def with_toxicity(docs: DataFrame, model: dict, text_col: str = "text") -> DataF
 def without_toxic(docs: DataFrame, labels: DataFrame, categories=CATEGORIES) -> DataFrame:
     """``docs`` less the texts that the last category rejects, all columns kept."""
     model = train_on_labels(docs, labels, categories=categories)
-    return with_toxicity(docs, model).where(F.col(f"p_{categories[-1]}") <= THRESHOLD).select(*docs.columns)
+    # A column of the input may have the name of a score.
+    numbered = docs.toDF(*[f"_{k}" for k in range(len(docs.columns))])
+    scored = with_toxicity(numbered, model, f"_{docs.columns.index('text')}")
+    clean = scored.where(F.col(f"p_{categories[-1]}") <= THRESHOLD)
+    return clean.select(*[F.col(f"_{k}").alias(name) for k, name in enumerate(docs.columns)])
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
