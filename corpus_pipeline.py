@@ -13,7 +13,7 @@ from shoppulse.llm.decontamination import without_benchmark_text
 from shoppulse.llm.exact_dedup import without_copies
 from shoppulse.llm.mixing import mixed
 from shoppulse.llm.similarity_join import without_near_copies
-from shoppulse.llm.tables import materialise, read_table
+from shoppulse.llm.tables import materialise, read_table, temporary_tables
 from shoppulse.llm.toxicity import without_toxic
 
 
@@ -48,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored before the next."""
+    """Apply all stages to ``documents``; each result is stored before the next.
+
+    A stage's input is deleted once its output is stored, so that only the
+    final result stays.
+    """
     docs = read_table(spark, tables_dir, "documents")
+    previous: list[str] = []
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, tables_dir), f"pipeline-{name}")
+        with temporary_tables(spark) as made:
+            made.extend(previous)
+            docs = materialise(stage(spark, docs, tables_dir), f"pipeline-{name}")
+            previous = [made.pop()]
     return docs
