@@ -53,14 +53,14 @@ def _rests(turns: DataFrame, conversations: DataFrame | None, id_col: str, order
         F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"), F.lit(0).cast("long").alias("n_words"))
 
     whole = Window.partitionBy("conversation")
-    in_order = whole.orderBy("is_turn", F.col("place").asc_nulls_first(), "a", "b")
+    in_order, so_far = whole.orderBy("is_turn", F.col("place").asc_nulls_first(), "a", "b"), whole.orderBy("depth")
     # The key of a rest is the exclusive or of its turns' hashes, each mixed
     # with the turn's position; the empty rest has the key 0.
     mixed = lambda half: F.when(F.col("is_turn") == 1, F.xxhash64("depth", half)).otherwise(0)
     numbered = said.unionByName(nothing).withColumn("depth", (F.row_number().over(in_order) - 1).cast("long"))
     keyed = numbered.withColumns({"a": mixed("a"), "b": mixed("b")}).withColumns({
-        "key_a": F.bit_xor("a").over(in_order), "key_b": F.bit_xor("b").over(in_order),
-        "n_turns": F.max("depth").over(whole), "before": F.sum("n_words").over(in_order) - F.col("n_words"),
+        "key_a": F.bit_xor("a").over(so_far), "key_b": F.bit_xor("b").over(so_far),
+        "n_turns": F.max("depth").over(whole), "before": F.sum("n_words").over(so_far) - F.col("n_words"),
         "total": F.sum("n_words").over(whole)})
     return keyed.select(
         "conversation", *NODE, "n_turns", "n_words",
