@@ -9,6 +9,8 @@ Malformed text parses to SQL NULL instead of failing the batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +34,26 @@ def parse_once(parsed: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, parsed)
 
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-           "columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: Name of the member that marks the end of a text; no text can foresee it.
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def with_object(df: DataFrame, text: str, members: str, name: str) -> DataFrame:
     """Adds ``name``: the listed members of a text that is one JSON object,
     NULL for any other text.
 
-    Spark's parser ignores what follows a complete object.  The text is
-    therefore parsed as a member of a larger object whose own last member
-    must be found as well, which no trailing text lets happen.
+    Spark's parser ignores what follows a complete value.  The text is
+    therefore parsed as the first of two elements of an array, and counts only
+    if the array has exactly these two: whatever else the text holds would
+    break the array or add elements to it.
     """
-    whole = F.concat(F.lit('{"body":'), F.col(text), F.lit(',"_after_body":1}'))
-    parsed = parse_once(F.from_json(
-        whole, f"body struct<{members}>, _after_body int, _corrupt string", _STRICT))
-    complete = F.col("_parsed._corrupt").isNull() & (F.col("_parsed._after_body") == 1)
+    whole = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":1}}]'))
+    parsed = parse_once(F.from_json(whole, f"array<struct<{members}, {_END}: int>>", _STRICT))
+    body = F.get("_parsed", F.lit(0))
+    complete = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1)).getField(_END) == 1) & body.isNotNull()
     return df.select("*", parsed.alias("_parsed")).select(
-        *[F.col(f"`{c}`") for c in df.columns], F.when(complete, F.col("_parsed.body")).alias(name))
+        *[F.col(f"`{c}`") for c in df.columns], F.when(complete, body).alias(name))
 
 
 def node(v: Column, path: str) -> Column:

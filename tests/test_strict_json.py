@@ -19,7 +19,9 @@ def messages(spark, *values):
 
 def damaged(text):
     return [text.replace('"', "'"), text[:-1] + ',"x":NaN}', text + " trailing", text + text, text + "," + text,
-            text + "]", "[" + text + "]", text[:-1], "5", "null", "", None]
+            text + "]", "[" + text + "]", text[:-1], "5", "null", "", None,
+            text + ',"x":1', text + ',"body":' + text, text + "],[" + text, text + "}", text + ",", "," + text,
+            text + ',{"end":1}]', "null," + text, '{"a":' + text, '"' + text + '"']
 
 
 def test_only_whole_objects_are_routed(spark):
