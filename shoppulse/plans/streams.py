@@ -21,6 +21,7 @@ from shoppulse.sources.tables import table_path
 from shoppulse.sources.topics import read_topic_files
 from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
+from shoppulse.streaming import current_tables
 from shoppulse.streaming import orders as order_live
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
 
@@ -90,23 +91,35 @@ def maxwell_ods_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ods_split(spark, tables_dir, "maxwell").select("topic", "row_id", "version", "data")
 
 
+def _split_feed(spark: SparkSession, tables_dir: str, dialect: str, base: str) -> str:
+    """Split a feed into its per-table change streams; returns their folder."""
+    wait_all(cdc_live.run_ods_split(topic_stream(spark, tables_dir, f"{dialect}_feed"), dialect,
+                                    f"{base}/ods", f"{base}/quarantine", f"{base}/_checkpoints/split",
+                                    BACKFILL_TRIGGER))
+    return f"{base}/ods"
+
+
 def _ods_split(spark: SparkSession, tables_dir: str, dialect: str) -> DataFrame:
-    base = work_dir(spark, f"{dialect}_ods")
-    queries = cdc_live.run_ods_split(topic_stream(spark, tables_dir, f"{dialect}_feed"), dialect,
-                                     f"{base}/ods", f"{base}/quarantine", f"{base}/_checkpoints",
-                                     BACKFILL_TRIGGER)
-    wait_all(queries)
-    return spark.read.parquet(f"{base}/ods")
+    return spark.read.parquet(_split_feed(spark, tables_dir, dialect, work_dir(spark, f"{dialect}_ods")))
+
+
+def ods_current_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current copies of the eight business tables, kept from the Canal
+    feed's per-table streams; one row per table, id and column."""
+    base = work_dir(spark, "current_tables")
+    ods = _split_feed(spark, tables_dir, "canal", base)
+    wait_all(current_tables.run_current_tables(spark, ods, f"{base}/tables", f"{base}/without_id",
+                                               f"{base}/_checkpoints/tables", BACKFILL_TRIGGER))
+    return current_tables.read_current_fields(spark, f"{base}/tables")
 
 
 def _dimension_sync(spark: SparkSession, tables_dir: str, dialect: str, as_of: str) -> DataFrame:
     base = work_dir(spark, f"{dialect}_dimensions")
-    q = cdc_live.run_dimension_sync(topic_stream(spark, tables_dir, f"{dialect}_feed"), dialect,
-                                    f"{base}/users", f"{base}/provinces", f"{base}/_checkpoint",
-                                    BACKFILL_TRIGGER)
-    wait_all([q])
+    ods = _split_feed(spark, tables_dir, dialect, base)
+    wait_all(cdc_live.run_dimension_sync(spark, ods, dialect, f"{base}/users", f"{base}/provinces",
+                                         f"{base}/_checkpoints/dimensions", BACKFILL_TRIGGER))
     valid, bad = cdc_live.read_user_dimension(spark, f"{base}/users", as_of)
-    bad.write.parquet(f"{base}/quarantine")
+    bad.write.parquet(f"{base}/invalid_birthdays")
     return valid
 
 
@@ -125,9 +138,8 @@ def maxwell_dimension_sync(spark: SparkSession, tables_dir: str,
 def order_decode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed new orders kept from the Canal stream."""
     base = work_dir(spark, "order_decode")
-    q = cdc_live.run_order_decode(topic_stream(spark, tables_dir, "canal_feed"),
-                                  f"{base}/orders", f"{base}/quarantine", f"{base}/_checkpoint",
-                                  BACKFILL_TRIGGER)
+    q = cdc_live.run_order_decode(spark, _split_feed(spark, tables_dir, "canal", base), f"{base}/orders",
+                                  f"{base}/undecodable", f"{base}/_checkpoints/orders", BACKFILL_TRIGGER)
     wait_all([q])
     return cdc_live.read_orders(spark, f"{base}/orders")
 
@@ -194,6 +206,17 @@ SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, ver
 FROM maxwell WHERE {batch_changes.ROUTE_FILTER_SQL}
 """
 
+ODS_CURRENT_TABLES_SQL = f"""
+WITH {batch_changes.CANAL_ROWS_SQL},
+f AS (
+  SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, version, pos,
+         r, unnest(json_keys(r)) AS field
+  FROM canal WHERE {batch_changes.ROUTE_FILTER_SQL} AND json_extract_string(r, '$.id') IS NOT NULL
+)
+SELECT topic, row_id, field, json_extract_string(r, '$.' || field) AS value, version
+FROM f QUALIFY row_number() OVER (PARTITION BY topic, row_id, field ORDER BY version DESC, pos DESC) = 1
+"""
+
 
 def _latest_users_sql(src: str, ops: str) -> str:
     return f"""

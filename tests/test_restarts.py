@@ -20,6 +20,7 @@ from shoppulse.plans.common import DIMENSION_AS_OF
 from shoppulse.sources.topics import read_topic_files
 from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
+from shoppulse.streaming import current_tables
 from shoppulse.streaming import orders as order_live
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
 from tests.compare import assert_same, duck
@@ -129,11 +130,19 @@ def test_ods_split_survives_restart(spark, tables_dir, scratch, dialect, sql):
                 json_cols=("data",))
 
 
+def split_canal(spark, scratch):
+    """Bring the per-table change streams up to date with the landed messages."""
+    base = f"{scratch}/split"
+    wait_all(cdc_live.run_ods_split(stream_of(spark, f"{scratch}/landing"), "canal", f"{base}/ods", f"{base}/bad",
+                                    f"{base}/ck", BACKFILL_TRIGGER))
+    return f"{base}/ods"
+
+
 def test_dimension_sync_survives_restart(spark, tables_dir, scratch):
     base = f"{scratch}/out"
-    run_twice(tables_dir, "canal_feed", scratch, lambda: [cdc_live.run_dimension_sync(
-        stream_of(spark, f"{scratch}/landing"), "canal", f"{base}/users", f"{base}/provs",
-        f"{base}/ck", BACKFILL_TRIGGER)])
+    run_twice(tables_dir, "canal_feed", scratch, lambda: cdc_live.run_dimension_sync(
+        spark, split_canal(spark, scratch), "canal", f"{base}/users", f"{base}/provs",
+        f"{base}/ck", BACKFILL_TRIGGER))
     users, _ = cdc_live.read_user_dimension(spark, f"{base}/users", DIMENSION_AS_OF)
     assert_same(users, duck(tables_dir), ST.DIMENSION_SYNC_SQL)
     provinces = cdc_live.read_province_dimension(spark, f"{base}/provs")
@@ -143,12 +152,20 @@ def test_dimension_sync_survives_restart(spark, tables_dir, scratch):
 def test_order_decode_survives_restart(spark, tables_dir, scratch):
     base = f"{scratch}/out"
     run_twice(tables_dir, "canal_feed", scratch, lambda: [cdc_live.run_order_decode(
-        stream_of(spark, f"{scratch}/landing"), f"{base}/orders", f"{base}/bad",
+        spark, split_canal(spark, scratch), f"{base}/orders", f"{base}/bad",
         f"{base}/ck", BACKFILL_TRIGGER)])
     assert_same(cdc_live.read_orders(spark, f"{base}/orders"), duck(tables_dir),
                 ST.ORDER_DECODE_STREAM_SQL)
 
 
+def test_current_tables_survive_restart(spark, tables_dir, scratch):
+    base = f"{scratch}/out"
+    run_twice(tables_dir, "canal_feed", scratch, lambda: current_tables.run_current_tables(
+        spark, split_canal(spark, scratch), f"{base}/tables", f"{base}/without_id", f"{base}/ck", BACKFILL_TRIGGER))
+    assert_same(current_tables.read_current_fields(spark, f"{base}/tables"), duck(tables_dir),
+                ST.ODS_CURRENT_TABLES_SQL)
+
+
 def test_order_wide_repairs_flags_across_batches(spark, tables_dir, scratch):
     from shoppulse.plans.common import table
     base = f"{scratch}/out"
