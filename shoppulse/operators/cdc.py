@@ -38,7 +38,7 @@ TOPIC_PREFIX = "ods_"
 # Envelope members the jobs read, as Variant so their JSON types stay
 # visible; ``old``, ``sql`` and column type lists are skipped by the parser.
 ENVELOPE_MEMBERS = ("`table`: variant, type: variant, id: variant, xid: variant, "
-                    "isDdl: variant, data: variant")
+                    "isDdl: variant, data: variant, es: variant")
 
 
 def _envelope(messages: DataFrame) -> DataFrame:
@@ -50,28 +50,31 @@ def _header_ok(env: Column) -> Column:
             & J.is_string(env.getField("type")))
 
 
-def canal_changes(messages: DataFrame) -> DataFrame:
+def canal_changes(messages: DataFrame, with_time: bool = False) -> DataFrame:
     """One change row per element of ``data`` of each valid Canal envelope.
 
     Valid: a JSON object with string ``table``, string ``type`` and an array
     ``data``.  Null or empty ``data`` (DDL messages) gives no rows; ``op`` is
-    ``type`` lower-cased.
+    ``type`` lower-cased.  ``with_time`` adds ``changed_at``, when the
+    database made the change, in epoch milliseconds.
     """
     env = F.col("_env")
+    time = ["changed_at"] if with_time else []
     rows = J.as_type(env.getField("data"), "$", "array<variant>")
     parsed = _envelope(messages).select(
         "partition", "offset", "arrival", _header_ok(env).alias("_ok"),
         J.as_type(env.getField("id"), "$", "bigint").alias("version"),
         J.as_text(env.getField("table")).alias("table"),
         F.lower(J.as_text(env.getField("type"))).alias("op"),
+        J.as_type(env.getField("es"), "$", "bigint").alias("changed_at"),
         rows.alias("_rows"))
     valid = parsed.where(F.col("_ok") & F.col("_rows").isNotNull())
     exploded = valid.select(
-        "partition", "offset", "arrival", "version", "table", "op",
+        "partition", "offset", "arrival", "version", "table", "op", "changed_at",
         F.posexplode("_rows").alias("pos", "row"))
     return exploded.select(
         "partition", "offset", "arrival", "version", F.col("pos").cast("int").alias("pos"),
-        "table", "op", J.as_text(F.col("row"), "$.id").alias("row_id"), "row")
+        "table", "op", J.as_text(F.col("row"), "$.id").alias("row_id"), "row", *time)
 
 
 def maxwell_changes(messages: DataFrame) -> DataFrame:
