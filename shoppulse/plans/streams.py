@@ -10,6 +10,7 @@ checkpoint processes only files that arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoppulse.plans import activity as batch_logs
 from shoppulse.plans import changes as batch_changes
@@ -17,12 +18,13 @@ from shoppulse.plans import orders as batch_orders
 from shoppulse.plans import sales as batch_sales
 from shoppulse.plans.common import DIMENSION_AS_OF, LAUNCHES_SQL, table
 from shoppulse.session import is_folder, work_dir
-from shoppulse.sources.tables import table_path
+from shoppulse.sources.tables import TOPIC_SCHEMA, read_topic, table_path
 from shoppulse.sources.topics import read_topic_files
 from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
 from shoppulse.streaming import current_tables
 from shoppulse.streaming import orders as order_live
+from shoppulse.streaming import topics as topics_live
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
 
 
@@ -176,6 +178,35 @@ def sale_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        table(spark, tables_dir, "category_tree"))
 
 
+#: Saved positions of :func:`resume_each_topic`: how many offsets of a
+#: partition were read before, and whether the topic's first partition has any.
+READ_BEFORE = {"app_log": (50, False), "canal_feed": (20, True), "maxwell_feed": None}
+
+
+def saved_offsets(messages: DataFrame, read_before: tuple[int, bool] | None) -> dict[int, int]:
+    if read_before is None:
+        return {}
+    count, first_too = read_before
+    begins = sorted(messages.groupBy("partition").agg(F.min("offset")).collect())
+    return {part: first + count for part, first in begins[0 if first_too else 1:]}
+
+
+def resume_each_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three topics resumed, each from its own saved positions; partitions
+    without one start after the latest message."""
+    base = work_dir(spark, "resume_each_topic")
+    queries = []
+    for topic, read_before in READ_BEFORE.items():
+        present = read_topic(spark, tables_dir, topic).select("partition", "offset")
+        topics_live.keep_positions(present, f"{base}/positions/{topic}", saved_offsets(present, read_before))
+        queries.append(topics_live.run_topic(
+            topic_stream(spark, tables_dir, topic), f"{base}/messages/topic={topic}", f"{base}/positions/{topic}",
+            f"{base}/_checkpoints/{topic}", BACKFILL_TRIGGER))
+    wait_all(queries)
+    return spark.read.schema(f"{TOPIC_SCHEMA}, topic string, batch_id bigint").parquet(f"{base}/messages").select(
+        "topic", "partition", "offset", "arrival", "value")
+
+
 # -- DuckDB statements of the final tables ---------------------------------
 
 LOG_COLLECT_SQL = batch_logs.ROUTE_LOGS_SQL
@@ -206,6 +237,22 @@ SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, ver
 FROM maxwell WHERE {batch_changes.ROUTE_FILTER_SQL}
 """
 
+RESUME_EACH_TOPIC_SQL = """
+WITH starts AS (
+  SELECT 'app_log' AS topic, "partition", min("offset") + 50 AS first FROM app_log
+  WHERE "partition" > (SELECT min("partition") FROM app_log) GROUP BY "partition"
+  UNION ALL
+  SELECT 'canal_feed', "partition", min("offset") + 20 FROM canal_feed GROUP BY "partition"
+),
+m AS (
+  SELECT DISTINCT 'app_log' AS topic, * FROM app_log
+  UNION ALL
+  SELECT DISTINCT 'canal_feed', * FROM canal_feed
+)
+SELECT topic, "partition", "offset", arrival, value
+FROM m JOIN starts USING (topic, "partition") WHERE "offset" >= first
+"""
+
 ODS_CURRENT_TABLES_SQL = f"""
 WITH {batch_changes.CANAL_ROWS_SQL},
 f AS (

@@ -8,6 +8,7 @@ a folder (or a filtered set of files) of Parquet with those columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,30 +31,47 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+#: Stands for the latest offset in a Kafka start position.
+KAFKA_LATEST = -1
+
+
+def kafka_start(start: Mapping[str, Mapping[int, int]], partitions: Mapping[str, int]) -> str:
+    """Start positions in the form that Spark's Kafka source takes.
+
+    It wants an offset for every partition of every topic, so partitions
+    without a saved one get the latest; ``partitions`` tells how many each
+    topic has.  Saved partitions beyond that number are kept as well.
+    """
+    return json.dumps({
+        topic: {str(p): int(start.get(topic, {}).get(p, KAFKA_LATEST))
+                for p in sorted({*range(count), *start.get(topic, {})})}
+        for topic, count in partitions.items()})
+
+
 def read_topics(spark: SparkSession, bootstrap: str, topics: Iterable[str],
                 start: Mapping[str, Mapping[int, int]] | None = None,
                 options: Mapping[str, str] | None = None,
-                min_partitions: int | None = None) -> DataFrame:
+                min_partitions: int | None = None,
+                partitions: Mapping[str, int] | None = None) -> DataFrame:
     """One stream over several Kafka topics (an implicit UNION ALL).
 
-    ``start`` maps topic -> partition -> first offset to read; topics or
-    partitions it leaves out start from the latest offset.  Positions after
-    the first run live in the query's checkpoint, not here.
+    ``start`` maps topic -> partition -> first offset to read.  It needs
+    ``partitions``, the number of partitions of every topic; those it leaves
+    out start from the latest offset, and without ``start`` all do.  Positions
+    after the first run live in the query's checkpoint, not here.
     ``min_partitions`` splits large topic partitions into more tasks per
     micro-batch (Kafka's ``minPartitions``), so decoding is spread over the
     cluster without a shuffle when there are fewer topic partitions than
     task slots.
     """
-    import json
-
+    topics = list(topics)
+    if start and not {*topics} <= {*(partitions or {})}:
+        raise ValueError("start positions need the number of partitions of every topic")
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
-              .option("subscribe", ",".join(topics)))
-    if start:
-        reader = reader.option("startingOffsets", json.dumps(
-            {t: {str(p): int(o) for p, o in parts.items()} for t, parts in start.items()}))
-    else:
-        reader = reader.option("startingOffsets", "latest")
+              .option("subscribe", ",".join(topics))
+              .option("startingOffsets", kafka_start(start, {t: partitions[t] for t in topics})
+                      if start else "latest"))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
@@ -62,10 +80,25 @@ def read_topics(spark: SparkSession, bootstrap: str, topics: Iterable[str],
 
 
 def read_each_topic(spark: SparkSession, bootstrap: str, topics: Iterable[str],
-                    options: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+                    start: Mapping[str, Mapping[int, int]] | None = None,
+                    options: Mapping[str, str] | None = None,
+                    partitions: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
     """One independent Kafka stream per topic, each with its own position
     (and so its own checkpoint once started)."""
-    return {t: read_topics(spark, bootstrap, [t], options=options) for t in topics}
+    return {t: read_topics(spark, bootstrap, [t], {t: start[t]} if start and t in start else None, options,
+                           partitions=partitions) for t in topics}
+
+
+def starting_positions(messages: DataFrame, saved: Mapping[int, int] | None = None) -> DataFrame:
+    """``partition, next_offset`` from which to go on reading a topic.
+
+    It is the saved offset where there is one, else the position after the
+    latest of ``messages``, all that the topic holds now.
+    """
+    latest = messages.groupBy("partition").agg((F.max("offset") + 1).alias("latest"))
+    known = messages.sparkSession.createDataFrame(
+        [(int(p), int(o)) for p, o in (saved or {}).items()], "`partition` int, saved bigint")
+    return latest.join(known, "partition", "full").select("partition", F.coalesce("saved", "latest").alias("next_offset"))
 
 
 def read_topic_files(spark: SparkSession, path: str, file_glob: str | None = None,
