@@ -23,6 +23,7 @@ from shoppulse.sources.topics import read_topic_files
 from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
 from shoppulse.streaming import current_tables
+from shoppulse.streaming import events as event_live
 from shoppulse.streaming import orders as order_live
 from shoppulse.streaming import topics as topics_live
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
@@ -178,6 +179,15 @@ def sale_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        table(spark, tables_dir, "category_tree"))
 
 
+def event_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views, displays, actions and errors kept from the log stream."""
+    base = work_dir(spark, "event_details")
+    q = event_live.run_event_details(topic_stream(spark, tables_dir, "app_log"), f"{base}/tables", f"{base}/quarantine",
+                                     f"{base}/read", f"{base}/_checkpoint", BACKFILL_TRIGGER)
+    wait_all([q])
+    return event_live.read_event_details(spark, f"{base}/tables")
+
+
 #: Saved positions of :func:`resume_each_topic`: how many offsets of a
 #: partition were read before, and whether the topic's first partition has any.
 READ_BEFORE = {"app_log": (50, False), "canal_feed": (20, True), "maxwell_feed": None}
@@ -237,6 +247,44 @@ SELECT 'ods_' || "table" AS topic, json_extract_string(r, '$.id') AS row_id, ver
 FROM maxwell WHERE {batch_changes.ROUTE_FILTER_SQL}
 """
 
+EVENT_MESSAGES_SQL = """
+em AS (SELECT DISTINCT "partition", "offset", value FROM app_log),
+ej AS (SELECT "partition", "offset", CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM em),
+ev AS (
+  SELECT "partition", "offset", j, json_extract_string(j, '$.common.mid') AS mid FROM ej
+  WHERE json_type(j) = 'OBJECT' AND NOT list_contains(json_keys(j), 'start') AND json_type(j, '$.common.mid') = 'VARCHAR'
+)
+"""
+
+EVENT_DETAIL_STREAM_SQL = f"""
+WITH {EVENT_MESSAGES_SQL},
+t AS (
+  SELECT *, json_extract_string(j, '$.page.page_id') AS page_id, CAST(json_extract(j, '$.ts') AS BIGINT) AS ts
+  FROM ev WHERE json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+),
+d AS (
+  SELECT *, unnest(CAST(json_extract(j, '$.displays') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(j, '$.displays') AS JSON[]), 1) - 1 AS pos
+  FROM t WHERE json_type(j, '$.displays') = 'ARRAY'
+),
+a AS (
+  SELECT *, unnest(CAST(json_extract(j, '$.actions') AS JSON[])) AS e,
+         generate_subscripts(CAST(json_extract(j, '$.actions') AS JSON[]), 1) - 1 AS pos
+  FROM t WHERE json_type(j, '$.actions') = 'ARRAY'
+)
+SELECT 'page' AS kind, "partition", "offset", 0 AS pos, mid, page_id, page_id AS name,
+       json_extract_string(j, '$.page.item') AS item, ts FROM t WHERE json_type(j, '$.page') = 'OBJECT'
+UNION ALL
+SELECT 'display', "partition", "offset", pos, mid, page_id, json_extract_string(e, '$.display_type'),
+       json_extract_string(e, '$.item'), ts FROM d
+UNION ALL
+SELECT 'action', "partition", "offset", pos, mid, page_id, json_extract_string(e, '$.action_id'),
+       json_extract_string(e, '$.item'), CAST(json_extract(e, '$.ts') AS BIGINT) FROM a
+UNION ALL
+SELECT 'error', "partition", "offset", 0, mid, page_id, json_extract_string(j, '$.err.error_code'), NULL, ts
+FROM t WHERE json_type(j, '$.err') = 'OBJECT'
+"""
+
 RESUME_EACH_TOPIC_SQL = """
 WITH starts AS (
   SELECT 'app_log' AS topic, "partition", min("offset") + 50 AS first FROM app_log

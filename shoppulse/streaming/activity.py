@@ -40,22 +40,22 @@ ARRIVAL_ORDER = ("arrival", "partition", "offset")
 DEDUP_DELAY = "48 hours"
 
 
-ROUTED_SCHEMA = ("`partition` int, `offset` bigint, value string, topic string, "
-                 "ingest_date date, batch_id bigint")
+WRITTEN_SCHEMA = "`partition` int, `offset` bigint, ingest_date date, batch_id bigint"
 
 
-def _not_routed_before(rows: DataFrame, topics_path: str, batch_id: int) -> DataFrame:
-    """``rows`` without messages that earlier micro-batches have written.
+def not_written_before(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """``rows`` without messages that earlier micro-batches have written to
+    the table at ``path``, which is filed by arrival day and batch.
 
     A redelivered copy carries the arrival instant and offset of its message,
     so only the batch's arrival days and range of offsets are looked up.
     """
     spark = rows.sparkSession
     reach = rows.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-    if reach["low"] is None or not path_exists(spark, topics_path):
+    if reach["low"] is None or not path_exists(spark, path):
         return rows
     days = [r[0] for r in rows.select("ingest_date").distinct().collect()]
-    written = (spark.read.schema(ROUTED_SCHEMA).parquet(topics_path)
+    written = (spark.read.schema(WRITTEN_SCHEMA).parquet(path)
                .where(in_days("ingest_date", days) & (F.col("batch_id") != batch_id)
                       & F.col("offset").between(reach["low"], reach["high"]))
                .select("partition", "offset"))
@@ -68,7 +68,7 @@ def log_collect_batch_writer(archive_path: str, topics_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = logs.route_logs(logs.distinct_messages(batch)).withColumn(
             "ingest_date", T.local_date(T.instant_to_local(F.col("arrival"), "UTC")))
-        with held(routed) as rows, held(_not_routed_before(rows, topics_path, batch_id)) as fresh:
+        with held(routed) as rows, held(not_written_before(rows, topics_path, batch_id)) as fresh:
             files.archive_logs(fresh, archive_path, batch_id)
             write_partitioned(
                 fresh.select("partition", "offset", "value", "topic", "ingest_date")
