@@ -13,13 +13,14 @@ _MEMBERS = ", ".join(f"{name}: variant" for name in ("common", "start", "ts", "p
 
 
 def event_bodies(messages: DataFrame) -> DataFrame:
-    """The event messages with their parsed ``body``, ``mid``, ``ts`` and
-    ``decodable``: whether ``ts`` is a JSON integer and ``common.mid`` text."""
+    """The event messages with their parsed ``body``, ``mid`` (null unless it
+    was sent as text), ``ts`` and ``decodable``: whether there is a ``mid`` and
+    ``ts`` is a JSON integer."""
     body = F.col("_event")
     parsed = J.with_object(messages, "value", _MEMBERS, "_event").where(
         body.isNotNull() & body.getField("start").isNull())
     mid, ts = J.node(body.getField("common"), "$.mid"), body.getField("ts")
-    return parsed.select(*messages.columns, body.alias("body"), J.as_text(mid).alias("mid"),
+    return parsed.select(*messages.columns, body.alias("body"), F.when(J.is_string(mid), J.as_text(mid)).alias("mid"),
                          J.as_type(ts, "$", "bigint").alias("ts"), (J.is_string(mid) & J.is_integer(ts)).alias("decodable"))
 
 
@@ -54,3 +55,30 @@ def event_details(events: DataFrame) -> DataFrame:
     return events.where("decodable").select(
         *kept, J.as_text(page, "$.page_id").alias("page_id"), F.explode(found).alias("_row")).select(
         *kept, "page_id", "_row.*")
+
+
+def product_contacts(events: DataFrame) -> DataFrame:
+    """``sku_id, stage, who``: devices that were ``shown`` a product in a list,
+    ``viewed`` its page or ``carted`` it, one row per event.
+
+    An item is a product if its type is ``sku_id`` and it is written in digits.
+    """
+    body = F.col("body")
+    page = body.getField("page")
+
+    def contact(stage: str, e: Column, counts: Column) -> Column:
+        item = J.as_text(e, "$.item")
+        known = (J.as_text(e, "$.item_type") == "sku_id") & item.rlike("^[0-9]+$")
+        return F.when(counts & known, F.struct(F.lit(stage).alias("stage"), item.try_cast("bigint").alias("sku_id")))
+
+    def contacts(stage: str, member: str, counts) -> Column:
+        found = J.as_type(body.getField(member), "$", "array<variant>")
+        return F.coalesce(F.transform(found, lambda e: contact(stage, e, counts(e))), F.array())
+
+    found = F.concat(
+        F.array(contact("viewed", page, J.as_text(page, "$.page_id") == "good_detail")),
+        contacts("shown", "displays", lambda e: F.lit(True)),
+        contacts("carted", "actions", lambda e: J.as_text(e, "$.action_id") == "cart_add"))
+    return events.where(F.col("mid").isNotNull()).select(
+        F.col("mid").alias("who"), F.explode(F.array_compact(found)).alias("_contact")).select(
+        "_contact.sku_id", "_contact.stage", "who").where(F.col("sku_id").isNotNull())

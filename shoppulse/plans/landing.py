@@ -9,6 +9,7 @@ over the raw tables; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shoppulse.operators import activity, logs
 from shoppulse.plans.common import LAUNCHES_SQL, REPORT_DATE, app_log
 from shoppulse.session import work_dir
 from shoppulse.sinks import files
-from shoppulse.sinks.tables import held, write_daily
+from shoppulse.sinks.tables import held, keep_first, write_daily
 from shoppulse.sources.topics import from_offsets
 
 # Columns of the daily active-device table, plus the arrival position that
@@ -112,24 +113,40 @@ def rebuild_day_from_archive(spark: SparkSession, archive_path: str, table_path:
     return rebuilt
 
 
-def write_daily_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily active-device table, written one arrival day at a time, and
-    read back.
+def daily_dau_table(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write every device's first launch per day into the table at ``path``.
 
-    Every write merges the day's first launches into the stored ones.  The
-    earliest launch per device and day is the same with redelivered copies,
-    so messages are not de-duplicated first.
+    The earliest launch per device and day is the same with redelivered
+    copies, so messages are not de-duplicated first.
+    """
+    write_daily(first_launch_rows(logs.launch_facts(app_log(spark, tables_dir))), path, "log_date",
+                keys=["mid", "log_date"], order=[F.col(c).asc() for c in DAILY_ORDER])
+
+
+def write_daily_dau(spark: SparkSession, tables_dir: str, batches: Sequence[int] = (0, 1, 1, 2, 3)) -> DataFrame:
+    """The daily active-device table, written in batches by arrival, and read
+    back.
+
+    The range of arrivals is cut into equal parts; ``batches`` says in which
+    order they are written.  One is written twice, as after a crash.  Each
+    write merges the batch's first launches into the stored ones, and only
+    those are kept in memory between the writes.
     """
     launches = logs.launch_facts(app_log(spark, tables_dir))
-    firsts = launches.withColumn("_day", F.to_date("arrival"))
+    at = F.unix_micros("arrival")
+    reach = app_log(spark, tables_dir).agg(F.min(at).alias("low"), F.max(at).alias("high")).first()
     path = work_dir(spark, "daily_dau")
     order = [F.col(c).asc() for c in DAILY_ORDER]
+    parts = max(batches) + 1
+    width = ((reach.high or 0) - (reach.low or 0)) // parts + 1
+    part = F.floor((at - F.lit(reach.low or 0)) / width).cast("int")
+    firsts = keep_first(launches.select(*DAILY_COLUMNS, "arrival", "partition", "offset", part.alias("_part")),
+                        ["mid", "log_date", "_part"], order)
     with held(firsts) as rows:
-        days = [r[0] for r in rows.select("_day").distinct().collect()]
-        for day in sorted(days, key=lambda d: (d is None, d)):
-            batch = rows.where(F.col("_day").eqNullSafe(F.lit(day).cast("date")))
-            write_daily(first_launch_rows(batch), path, "log_date", keys=["mid", "log_date"], order=order)
-    return spark.read.parquet(path).select("mid", "log_date", "ts", "uid")
+        for batch in batches:
+            write_daily(rows.where(F.col("_part") == batch).drop("_part"), path, "log_date",
+                        keys=["mid", "log_date"], order=order)
+    return spark.read.schema(rows.drop("_part").schema).parquet(path).select("mid", "log_date", "ts", "uid")
 
 
 WRITE_DAILY_DAU_SQL = f"""
