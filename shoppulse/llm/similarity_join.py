@@ -5,8 +5,10 @@ at least ``similarity``, without comparing all pairs.  It does not list or
 count those pairs: within a group only some are looked at.  Shingles are put in a global
 order, rare ones first.  Two similar sets must then share a shingle among
 their first few (their prefixes), whatever the order is.  One order yields
-the candidates, the others must confirm them, and only then are the texts
-compared.
+the candidates.  For the others every set carries a few hundred bits made from
+its prefix; two sets without a common bit under some order are dropped before
+any text is fetched, and so are those that differ in too many shingles by
+another sketch of the same kind.  Only what is left is compared.
 
 Groups of many similar texts do not lead to all their pairs: each text is
 first compared with the text nearest to the common core of its group.  What
@@ -17,12 +19,15 @@ looked at, so no link that could join two of them is lost.
 
 from __future__ import annotations
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm.components import components
@@ -37,9 +42,13 @@ ORDERS = 3
 #: shingles less well from rare ones, which costs time but loses nothing.
 COUNTERS = 1 << 20
 _PART = 1 << 12
-#: Groups of shingles in the outline by which pairs are sifted before their
-#: texts are fetched.
-OUTLINE_BITS = 2048
+#: Bits that tell of a set's prefix under each further order.
+PREFIX_BITS = 256
+#: Bits that tell for as many groups of shingles whether a set has an odd number of each.
+PARITY_BITS = 512
+#: Sets of more shingles than ``LARGE_SET`` may differ in more of them than
+#: those bits can tell, so they have a second sketch of so many bits.
+LARGE_SET, LARGE_BITS = 1000, 8192
 BATCH_BYTES = 4 << 20
 
 
@@ -85,21 +94,65 @@ def _prefix(own: np.ndarray, common: np.ndarray, order: int, similarity: Fractio
     return own[np.argsort(rank | (mixed(own, order + 1) >> np.uint64(6)), kind="stable")[:first]]
 
 
+def _words_of_bits(kind: str, bits: int) -> list[str]:
+    return [f"{kind}_{k}" for k in range(bits // 64)]
+
+
+#: The columns of a set's sketch, 64 bits each: its prefixes, then its parities.
+_PREFIXES = [_words_of_bits(f"order{k}", PREFIX_BITS) for k in range(1, ORDERS)]
+_PARITIES = _words_of_bits("parity", PARITY_BITS)
+SKETCH = [*[name for order in _PREFIXES for name in order], *_PARITIES]
+
+
+def _parities(own: np.ndarray, bits: int) -> np.ndarray:
+    """For each group of shingles whether the set has an odd number of them."""
+    return np.bincount((mixed(own, 8) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1
+
+
+def _sketch(own: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
+    parts = []
+    for order in range(1, ORDERS):
+        found = np.zeros(PREFIX_BITS, bool)
+        found[mixed(_prefix(own, common, order, similarity), 7) % np.uint64(PREFIX_BITS)] = True
+        parts.append(found)
+    return np.packbits(np.concatenate([*parts, _parities(own, PARITY_BITS)])).view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, similarity: Fraction) -> Column:
+    """Whether sketches leave it open that the sets are similar enough.
+
+    ``a`` and ``b`` end the names of the two sets' columns.  Similar sets share
+    a shingle of their prefixes under every order, hence a bit.  And where one
+    set has an odd number and the other an even number of a group's shingles,
+    one shingle at least is in only one of them.
+    """
+    side = lambda name: (F.col(name + a), F.col(name + b))
+    open_ = reduce(operator.and_, [
+        reduce(operator.or_, [x.bitwiseAND(y) != 0 for x, y in map(side, order)]) for order in _PREFIXES])
+    different = reduce(operator.add, [F.bit_count(x.bitwiseXOR(y)) for x, y in map(side, _PARITIES)])
+    top, bottom = similarity.numerator, similarity.denominator
+    return open_ & (different * (bottom + top) <= (F.col("n" + a) + F.col("n" + b)) * (bottom - top))
+
+
 def _sets(texts: DataFrame, common, size: int, similarity: Fraction) -> DataFrame:
-    """For each text the hash of its shingle set (``node``), its size and its
-    prefix under the first order."""
+    """For each text the hash of its shingle set (``node``), its size, its
+    prefix under the first order and its sketch."""
     def describe(batches):
         for batch in sliced(batches, "text", BATCH_BYTES):
             hashes, ends = shingles(batch.column("text"), size)
             sets = [np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:])]
             nodes = [xxhash.xxh3_64_intdigest(own.tobytes()) for own in sets]
+            sketches = np.array([_sketch(own, common.value, similarity) for own in sets]).reshape(-1, len(SKETCH))
+            large = [np.packbits(_parities(own, LARGE_BITS)).tobytes() if len(own) > LARGE_SET else None for own in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key"), pa.array(np.array(nodes, np.uint64).view(np.int64)),
                  pa.array([len(own) for own in sets], pa.int32()),
-                 _lists([_prefix(own, common.value, 0, similarity) for own in sets])],
-                ["row_key", "node", "n", "prefix"])
+                 _lists([_prefix(own, common.value, 0, similarity) for own in sets]),
+                 pa.array(large, pa.binary()), *[pa.array(np.ascontiguousarray(column)) for column in sketches.T]],
+                ["row_key", "node", "n", "prefix", "large", *SKETCH])
 
-    return texts.mapInArrow(describe, "row_key long, node long, n int, prefix array<long>")
+    return texts.mapInArrow(describe, "row_key long, node long, n int, prefix array<long>, large binary, "
+                            + ", ".join(f"{name} long" for name in SKETCH))
 
 
 def _ceil(value: Fraction) -> int:
@@ -112,60 +165,45 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-@stored_result
-def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, size: int,
-            similarity: Fraction) -> DataFrame:
-    """The pairs ``a``, ``b`` that really are similar enough."""
-    pairs = materialise(pairs, "similar-candidates")
-    nodes = join_side(materialise(
-        pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "similar-nodes"), 16)
-    chosen = materialise(sets.select("row_key", "node").join(nodes, "node", "left_semi")
-                         .dropDuplicates(["node"]), "similar-chosen")
-    def outline(batches):
-        """Which of ``OUTLINE_BITS`` groups of shingles each set has a member of."""
-        for batch in sliced(batches, "text", BATCH_BYTES):
-            hashes, ends = shingles(batch.column("text"), size)
-            sets = [np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:])]
-            bits = np.zeros((len(sets), OUTLINE_BITS), bool)
-            for row, own in zip(bits, sets):
-                row[(own >> np.uint64(20)) % np.uint64(OUTLINE_BITS)] = True
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([len(own) for own in sets], pa.int32()),
-                 pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())],
-                ["node", "n", "bits"])
+def _sketched(rows: DataFrame, sets: DataFrame, side: str) -> DataFrame:
+    """Adds the sketch (and size) of the set ``node<side>`` to ``rows``."""
+    wanted = sets.select(F.col("node").alias(f"node{side}"), *[
+        F.col(c).alias(c + side) for c in ("n", *SKETCH) if c + side not in rows.columns])
+    return rows.join(join_side(wanted, 8 * len(SKETCH) + 16), f"node{side}")
+
 
-    def may_be_similar(batches):
-        """Drop pairs whose outlines differ in more places than the sets may.
+def _sifted(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``pairs`` without those of large sets whose second sketches differ too much."""
+    large = sets.where(F.col("large").isNotNull()).select("node", "n", "large")
 
-        Each group that only one set has stands for at least one shingle that
-        the other lacks.
-        """
-        top, bottom = similarity.numerator, similarity.denominator
+    def sift(batches):
         for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b"))
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE_BITS // 8)
-                    for c in ("bits_a", "bits_b"))
+            sized = pc.and_(pc.is_valid(batch.column("large_a")), pc.is_valid(batch.column("large_b")))
             good = np.ones(batch.num_rows, bool)
-            for n, x, y in ((n_a, a, b), (n_b, b, a)):
-                shared = n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
-                good &= shared * (top + bottom) >= (n_a + n_b) * top
+            known = batch.filter(sized)
+            x, y = (np.frombuffer(b"".join(known.column(c).to_pylist()), np.uint64).reshape(-1, LARGE_BITS // 64)
+                    for c in ("large_a", "large_b"))
+            different = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            total = sum(known.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("n_a", "n_b"))
+            good[sized.to_numpy(zero_copy_only=False)] = different * (
+                similarity.denominator + similarity.numerator) <= total * (similarity.denominator - similarity.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
+    sided = pairs.join(large.toDF("a", "n_a", "large_a"), "a", "left").join(large.toDF("b", "n_b", "large_b"), "b", "left")
+    return sided.select("a", "b", "n_a", "n_b", "large_a", "large_b").mapInArrow(sift, "a long, b long")
+
+
+@stored_result
+def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+    """The pairs ``a``, ``b`` that really are similar enough."""
+    pairs = materialise(_sifted(pairs, sets, similarity), "similar-sifted")
+    nodes = materialise(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "similar-nodes")
+    chosen = sets.select("row_key", "node").join(join_side(nodes, 16), "node", "left_semi")
     bodies = materialise(
         texts.join(join_side(chosen, 24), "row_key").dropDuplicates(["node"]).select("node", "text"),
         "similar-texts")
 
-    outlines = materialise(bodies.mapInArrow(outline, "node long, n int, bits binary"), "similar-outlines")
-    pairs = materialise(
-        pairs.join(outlines.toDF("a", "n_a", "bits_a"), "a").join(outlines.toDF("b", "n_b", "bits_b"), "b")
-        .select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(may_be_similar, "a long, b long"),
-        "similar-outlined")
-
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
-        # Every other order must confirm the candidates before the sets are compared.
-        for order in range(1, ORDERS):
-            if not np.isin(*(_prefix(own, common.value, order, similarity) for own in (x, y))).any():
-                return False
         both = len(np.intersect1d(x, y, assume_unique=True))
         return both * similarity.denominator >= similarity.numerator * (len(x) + len(y) - both)
 
@@ -203,7 +241,7 @@ def _sided(rows: DataFrame, side: str) -> DataFrame:
     return rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "n", "node", "part")])
 
 
-def _nearest_pairs(open_rows: DataFrame, similarity: Fraction) -> DataFrame:
+def _nearest_pairs(open_rows: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """One pair for each component: its text nearest to the core of those that
     share a shingle with it, and that core.
 
@@ -213,19 +251,25 @@ def _nearest_pairs(open_rows: DataFrame, similarity: Fraction) -> DataFrame:
     best = best.select("token", "best.*", "part")
     core = best.groupBy("token").agg(F.min(F.struct("at", "n", "node", "part")).alias("core")).select(
         "token", "core.*")
+    near = _sided(best, "a").join(_sided(core, "b"), "token").where("part_a != part_b").where(
+        _enough(similarity)).groupBy("part_a", "node_a", "node_b").count()
     return (
-        _sided(best, "a").join(_sided(core, "b"), "token").where("part_a != part_b").where(_enough(similarity))
-        .groupBy("part_a", "node_a", "node_b").count()
+        _sketched(_sketched(near, sets, "_a"), sets, "_b").where(_may_be_similar("_a", "_b", similarity))
         .groupBy("part_a").agg(F.max(F.struct("count", "node_a", "node_b")).alias("pair"))
         .select(F.least("pair.node_a", "pair.node_b").alias("a"),
                 F.greatest("pair.node_a", "pair.node_b").alias("b")).distinct())
 
 
-def _all_pairs(open_rows: DataFrame, similarity: Fraction) -> DataFrame:
-    """Every pair between components that may be similar enough."""
+def _all_pairs(open_rows: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Every pair between components that may be similar enough.
+
+    The sketches are part of the join, so that a shingle in many sets does not
+    give all their pairs.
+    """
+    one, two = (_sketched(_sided(open_rows, side), sets, f"_{side}") for side in "ab")
     return (
-        _sided(open_rows, "a").join(_sided(open_rows, "b"), "token")
-        .where("part_a != part_b and node_a < node_b").where(_enough(similarity))
+        one.join(two, "token").where("part_a != part_b and node_a < node_b")
+        .where(_enough(similarity) & _may_be_similar("_a", "_b", similarity))
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
@@ -247,15 +291,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
     common = docs.sparkSession.sparkContext.broadcast(_commonness(texts, size))
     described = materialise(_sets(texts.select("row_key", "text"), common, size, similarity), "similar-sets")
     # Equal sets are one node from here on.
-    sets = described.where("n > 0").select("node", "n", "prefix").dropDuplicates(["node"])
-    tokens = sets.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    distinct = described.where("n > 0").dropDuplicates(["node"])
+    tokens = distinct.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
     several = tokens.groupBy("token").count().where("count > 1").select("token")
     shared = materialise(tokens.join(several, "token"), "similar-tokens")
+    sets = materialise(distinct.drop("prefix").join(
+        shared.select("node").distinct(), "node", "left_semi"), "similar-sketches")
     links, part, nearest, joined = None, None, True, 0
     while True:
         open_rows = _between(shared, part)
-        pairs = _nearest_pairs(open_rows, similarity) if nearest else _all_pairs(open_rows, similarity)
-        found = _linked(pairs, described, texts, common, size, similarity)
+        choose = _nearest_pairs if nearest else _all_pairs
+        found = _linked(materialise(choose(open_rows, sets, similarity), "similar-candidates"), sets, texts, size, similarity)
         links = found if links is None else links.union(found)
         part = components(links)
         if not nearest:
