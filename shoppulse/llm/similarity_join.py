@@ -49,7 +49,7 @@ PARITY_BITS = 512
 #: Sets of more shingles than ``LARGE_SET`` may differ in more of them than
 #: those bits can tell, so they have a second sketch of so many bits.
 LARGE_SET, LARGE_BITS = 1000, 8192
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def _commonness(texts: DataFrame, size: int) -> np.ndarray:

@@ -44,7 +44,8 @@ def row_sums(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
 def sliced(batches, byte_column: str, most_bytes: int):
     """Record batches cut so that each holds about ``most_bytes`` of text.
 
-    A single longer text makes a batch of its own.
+    A single longer text makes a batch of its own.  Memory that the last record
+    batch took goes back to the machine, which the task shares with others.
     """
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(byte_column))
@@ -55,6 +56,7 @@ def sliced(batches, byte_column: str, most_bytes: int):
             stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def words(data: np.ndarray, starts: np.ndarray, separates: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -31,7 +31,7 @@ FEATURES, LEAST_EVIDENCE = 1000, 15.0
 BEGINNINGS = (4, 5, 6, 7, 8)
 FOLDS = 3
 THRESHOLD = 0.5
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 #: ASCII bytes that are neither digits nor letters stand between words.
 SEPARATES = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
