@@ -245,7 +245,7 @@ def test_streams_read_exports_stored_as_folders(spark, tables_dir, scratch):
     assert_same(ST.dau_stream(spark, f"{scratch}/tables"), duck(tables_dir), ST.DAU_STREAM_SQL)
 
 
-def test_order_wide_survives_a_first_batch_without_orders(spark, tables_dir, scratch):
+def test_order_wide_survives_an_empty_batch_and_a_half_written_repair_list(spark, tables_dir, scratch):
     from shoppulse.plans.common import table
     from shoppulse.sources.tables import read_topic
     base = f"{scratch}/out"
@@ -256,6 +256,8 @@ def test_order_wide_survives_a_first_batch_without_orders(spark, tables_dir, scr
                                                f"{base}/repairs", table(spark, tables_dir, "base_province"))
     feed = read_topic(spark, tables_dir, "canal_feed")
     write(feed.limit(0), 0)
+    # What a crash while the list of days was written leaves behind.
+    os.makedirs(f"{base}/repairs/batch_id=1")
     write(feed, 1)
     assert_same(order_live.read_order_wide(spark, f"{base}/wide", f"{base}/users", DIMENSION_AS_OF),
                 duck(tables_dir), ST.ORDER_WIDE_STREAM_SQL)
