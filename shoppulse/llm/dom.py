@@ -7,10 +7,16 @@ import re
 
 import numpy as np
 
+#: Comments, elements whose content is never text of the page, and other tags.
+#: Only scripts, styles, titles and text areas run to the end of the page when
+#: they are not closed.  Others then count as a tag alone, so that what follows
+#: is not lost; a button or list of choices ends at the latest where the next
+#: one or a paragraph begins.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title|head\b(?=[^>]*/>))\b"
-    r".*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|head\b(?=[^>]*/>))\b.*?(?:</\1\s*>|\Z)"
+    r"|<(button|select)\b(?:(?!<(?:button|select|p|div)\b).)*?</\2\s*>"
+    r"|<(noscript|template|svg|iframe|object)\b(?:(?!<\3\b).)*?</\3\s*>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -42,9 +48,9 @@ class Page:
         for token in _TOKEN.finditer(source):
             self._add(source[end:token.start()])
             end = token.end()
-            if token[3]:
-                self._tag(token[3].lower(), bool(token[2]), token[4])
-            elif (token[1] or "").lower() in ("button", "select", "textarea"):
+            if token[5]:
+                self._tag(token[5].lower(), bool(token[4]), token[6])
+            elif token[2] or (token[1] or "").lower() == "textarea":
                 self.inputs[self._open[-1]] += 1
         self._add(source[end:])
         self._flush()
