@@ -32,20 +32,35 @@ def device_messages(messages: DataFrame) -> DataFrame:
 def _numbered(rows: DataFrame, keys: list[str], start: str, end: str, silence_ms: int) -> DataFrame:
     """Adds ``_visit``, which rises after each silence within ``keys``."""
     before = Window.partitionBy(*keys).orderBy(start, end)
-    opens = F.coalesce(F.col(start) - F.lag(end).over(before) > silence_ms, F.lit(False)).cast("int")
+    reached = F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col(start) - reached > silence_ms, F.lit(False)).cast("int")
     return rows.withColumn("_opens", opens).withColumn("_visit", F.sum("_opens").over(before))
 
 
+MEASURES = ("messages", "launches", "page_views")
+
+
+def visit_pieces(rows: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
+    """Parts of visits, none across a multiple of ``STRETCH_MS``, from rows of
+    :func:`device_messages`."""
+    rows = rows.withColumn("_stretch", F.floor(F.col("ts") / STRETCH_MS))
+    return _numbered(rows, ["mid", "_stretch"], "ts", "ts", silence_ms).groupBy(
+        "mid", "_stretch", "_visit").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("messages"),
+        F.sum("is_launch").alias("launches"), F.sum("is_page").alias("page_views")).drop("_stretch", "_visit")
+
+
+def unite_visits(pieces: DataFrame, keys: list[str], silence_ms: int = SILENCE_MS,
+                 measures: list | None = None) -> DataFrame:
+    """Pieces of the same ``keys`` without a silence between them, as one row;
+    ``measures`` are the aggregates beside its start and end."""
+    return _numbered(pieces, keys, "start_ts", "end_ts", silence_ms).groupBy(*keys, "_visit").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+        *(measures or [F.sum(c).alias(c) for c in MEASURES])).drop("_visit")
+
+
 def device_sessions(messages: DataFrame, silence_ms: int = SILENCE_MS) -> DataFrame:
     """One row per visit: ``mid, start_ts, end_ts, messages, launches,
     page_views``.  A message more than ``silence_ms`` after the device's
     previous one, by ``ts``, opens a new visit."""
-    rows = device_messages(messages).withColumn("_stretch", F.floor(F.col("ts") / STRETCH_MS))
-    pieces = _numbered(rows, ["mid", "_stretch"], "ts", "ts", silence_ms).groupBy(
-        "mid", "_stretch", "_visit").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("messages"),
-        F.sum("is_launch").alias("launches"), F.sum("is_page").alias("page_views"))
-    # A visit that spans stretches is put together from its few pieces.
-    return _numbered(pieces.drop("_visit"), ["mid"], "start_ts", "end_ts", silence_ms).groupBy("mid", "_visit").agg(
-        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
-        *[F.sum(c).alias(c) for c in ("messages", "launches", "page_views")]).drop("_visit")
+    return unite_visits(visit_pieces(device_messages(messages), silence_ms), ["mid"], silence_ms)

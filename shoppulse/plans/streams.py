@@ -17,6 +17,7 @@ from shoppulse.plans import changes as batch_changes
 from shoppulse.plans import orders as batch_orders
 from shoppulse.plans import sales as batch_sales
 from shoppulse.plans.common import DIMENSION_AS_OF, LAUNCHES_SQL, table
+from shoppulse.operators.sketches import rolling_devices
 from shoppulse.session import is_folder, work_dir
 from shoppulse.sources.tables import TOPIC_SCHEMA, read_topic, table_path
 from shoppulse.sources.topics import read_topic_files
@@ -24,8 +25,11 @@ from shoppulse.streaming import activity as live
 from shoppulse.streaming import changes as cdc_live
 from shoppulse.streaming import current_tables
 from shoppulse.streaming import events as event_live
+from shoppulse.streaming import line_join
 from shoppulse.streaming import orders as order_live
+from shoppulse.streaming import summaries
 from shoppulse.streaming import topics as topics_live
+from shoppulse.streaming import visits
 from shoppulse.streaming.runner import BACKFILL_TRIGGER, wait_all
 
 
@@ -217,6 +221,33 @@ def resume_each_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", "arrival", "value")
 
 
+def live_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's visits kept from the log stream, and which are open."""
+    base = work_dir(spark, "live_visits")
+    wait_all([visits.run_visits(topic_stream(spark, tables_dir, "app_log"), f"{base}/visits", f"{base}/read",
+                                f"{base}/_checkpoint", BACKFILL_TRIGGER)])
+    return visits.read_visits(spark, f"{base}/visits")
+
+
+def rolling_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated devices of the last 7 and 30 days, for every day, from daily
+    summaries kept from the log stream."""
+    base = work_dir(spark, "rolling_devices")
+    wait_all([summaries.run_summaries(topic_stream(spark, tables_dir, "app_log"), f"{base}/days",
+                                      f"{base}/_checkpoint", BACKFILL_TRIGGER)])
+    return rolling_devices(summaries.read_summaries(spark, f"{base}/days"))
+
+
+def order_line_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines joined with their orders while both arrive; lines without
+    an order are orphans after a day and waiting until then."""
+    base = work_dir(spark, "line_join")
+    query = line_join.run_line_join(topic_stream(spark, tables_dir, "canal_feed"), base, f"{base}/_checkpoint",
+                                    BACKFILL_TRIGGER)
+    wait_all([query])
+    return line_join.read_line_join(spark, base, query.lastProgress["batchId"])
+
+
 # -- DuckDB statements of the final tables ---------------------------------
 
 LOG_COLLECT_SQL = batch_logs.ROUTE_LOGS_SQL
@@ -398,3 +429,51 @@ orders_all AS (
 {batch_sales.sale_detail_cte('lines_all', 'orders_all', 'ucur', 'skus_merged')}
 SELECT * FROM sd
 """
+
+LIVE_VISITS_SQL = f"""
+SELECT *, end_ts >= max(end_ts) OVER () - 1800000 AS is_open FROM ({batch_logs.DEVICE_SESSIONS_SQL})
+"""
+
+#: Exact numbers; the job's are estimates.
+ROLLING_ACTIVE_DEVICES_SQL = f"""
+WITH {LAUNCHES_SQL},
+device_day AS (SELECT DISTINCT mid, log_date FROM launch),
+days AS (SELECT DISTINCT log_date FROM launch)
+SELECT d.log_date, count(DISTINCT a.mid) FILTER (a.log_date > d.log_date - 7) AS active_7,
+       count(DISTINCT a.mid) AS active_30
+FROM days d JOIN device_day a ON a.log_date BETWEEN d.log_date - 29 AND d.log_date
+GROUP BY d.log_date
+"""
+
+ORDER_LINE_JOIN_STREAM_SQL = """
+WITH m AS (
+  SELECT arrival, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM canal_feed
+),
+e AS (
+  SELECT arrival, json_extract_string(j, '$.table') AS t, unnest(json_extract(j, '$.data[*]')) AS d
+  FROM m WHERE json_type(j, '$.data') = 'ARRAY' AND lower(json_extract_string(j, '$.type')) = 'insert'
+),
+l AS (
+  SELECT DISTINCT ON (id) try_cast(json_extract_string(d, '$.id') AS BIGINT) AS id,
+         try_cast(json_extract_string(d, '$.order_id') AS BIGINT) AS order_id,
+         try_cast(json_extract_string(d, '$.sku_id') AS BIGINT) AS sku_id,
+         try_cast(json_extract_string(d, '$.order_price') AS DECIMAL(10,2)) AS order_price,
+         try_cast(json_extract_string(d, '$.sku_num') AS BIGINT) AS sku_num, arrival
+  FROM e WHERE t = 'order_detail' ORDER BY id, arrival
+),
+o AS (
+  SELECT DISTINCT ON (id) try_cast(json_extract_string(d, '$.id') AS BIGINT) AS id,
+         try_cast(json_extract_string(d, '$.user_id') AS BIGINT) AS user_id,
+         try_cast(json_extract_string(d, '$.province_id') AS BIGINT) AS province_id,
+         try_cast(json_extract_string(d, '$.create_time') AS TIMESTAMP) AS order_time, arrival
+  FROM e WHERE t = 'order_info' ORDER BY id, arrival
+)
+SELECT l.id, l.order_id, l.sku_id, l.order_price, l.sku_num,
+       CASE WHEN o.id IS NOT NULL THEN 'joined'
+            WHEN (SELECT max(arrival) FROM canal_feed) > l.arrival + INTERVAL 24 HOUR THEN 'orphan'
+            ELSE 'waiting' END AS state,
+       o.user_id, o.province_id, o.order_time
+FROM l LEFT JOIN o ON l.order_id = o.id
+  AND o.arrival BETWEEN l.arrival - INTERVAL 24 HOUR AND l.arrival + INTERVAL 24 HOUR
+WHERE l.id IS NOT NULL
+"""
