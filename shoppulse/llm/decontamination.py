@@ -11,7 +11,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.tables import join_side, keep_rows, materialise, read_table, row_key, stored_result
@@ -112,18 +112,18 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
         .withColumn("hashes", _hashes(words_of("text")))
         .select("row_key", F.explode(windows).alias("w")).select("row_key", "w.*")
         .join(join_side(item_windows), "window")
+        .groupBy("row_key", "start").agg(F.max("end").alias("end"), F.collect_set("item").alias("items")))
+    # A window that starts beyond all earlier ones begins a new span.
+    earlier = Window.partitionBy("row_key").orderBy("start")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (
+        found.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(False)).cast("int"))
+        .withColumn("span", F.sum("opens").over(earlier))
+        .groupBy("row_key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
         .groupBy("row_key").agg(
-            F.array_sort(F.collect_set("item")).alias("items"),
-            F.array_sort(F.collect_set(F.struct("start", "end"))).alias("windows")))
-    merged = F.aggregate(
-        "windows", F.array().cast("array<struct<start:int,end:int>>"),
-        lambda spans, w: F.when(
-            (F.size(spans) > 0) & (F.element_at(spans, -1)["end"] >= w["start"]),
-            F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(F.struct(
-                F.element_at(spans, -1)["start"].alias("start"),
-                F.greatest(F.element_at(spans, -1)["end"], w["end"]).alias("end")))))
-        .otherwise(F.concat(spans, F.array(w))))
-    spans = found.select("row_key", "items", merged.alias("spans"))
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+            F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
     no_items, no_spans = F.array().cast("array<string>"), F.array().cast("array<struct<start:int,end:int>>")
     return (
         judged.join(spans, "row_key", "left")

@@ -111,6 +111,15 @@ def test_benchmark_hits(spark, docs, rows):
     assert decontamination.benchmark_hits(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_many_separate_hits_in_one_document(spark):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"{item} between " * 20_000), (2, item.upper())], "doc_id long, text string")
+    hits = {r["id"]: r for r in decontamination.benchmark_hits(
+        docs, spark.createDataFrame([("a", item), ("b", "nine ten")], "item_id string, text string")).collect()}
+    assert [(s["start"], s["end"]) for s in hits[1]["spans"]] == [(11 * k, 11 * k + 10) for k in range(20_000)]
+    assert hits[1]["n_hit"] == 200_000 and hits[1]["items"] == hits[2]["items"] == ["a", "b"]
+
+
 def test_mixing_comes_near_the_targets(spark):
     # Made-up documents: one source with a third of all words, one very small.
     rows = [(i, "w " * (1 + i % 7), "abcde"[min(i % 9, 4)] if i % 3 else None) for i in range(6000)]
