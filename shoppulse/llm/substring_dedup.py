@@ -6,8 +6,9 @@ earlier: in a text with a smaller id, or further up in the same text.
 Every passage is filed under the smallest hash of the shorter pieces in it,
 so equal passages meet under the same key.  Neighbouring passages mostly have
 the same key and travel together as one region.  Only regions whose key occurs
-again are shuffled.  Each task then sorts the suffixes of its regions and
-finds the equal passages from the common prefixes of neighbours.
+again are shuffled.  Each task leaves out the regions in which no whole passage
+has a hash that occurs again, sorts the suffixes of the others and finds the
+equal passages from the common prefixes of neighbours.
 """
 
 from __future__ import annotations
@@ -35,16 +36,41 @@ SHARD_BYTES = 2 << 20
 BROADCAST_KEYS = 4_000_000
 
 
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from every position."""
+    hashes, width = mixed(data.astype(np.uint64), 1), 1
+    while width < length:
+        step = min(width, length - width)
+        hashes = mixed(hashes[:-step] * np.uint64(3) + hashes[step:], width)
+        width += step
+    return hashes
+
+
+def _with_repeats(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which of the regions, one after another in ``data``, have a passage
+    whose hash occurs again in any of them."""
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] = 1
+    inside[ends - LENGTH + 1] = -1
+    passages = np.flatnonzero(np.cumsum(inside[:-1], dtype=np.int8))
+    hashes = _hashes(data, LENGTH)[passages]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = passages[np.concatenate([order[1:][same], order[:-1][same]])]
+    found = np.zeros(len(lengths), bool)
+    found[np.searchsorted(ends, again, "right")] = True
+    return found
+
+
 def _regions(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Key, text number, start and length of all regions, both positions in
     ``data``; and the keys of all pieces that are the smallest of a passage."""
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none.astype(np.uint64), none, none, none, none.astype(np.uint64)
-    hashes, width = mixed(data.astype(np.uint64), 1), 1
-    while width < PIECE:
-        hashes = mixed(hashes[:-width] * np.uint64(3) + hashes[width:], width)
-        width *= 2
+    hashes = _hashes(data, PIECE)
     pieces = LENGTH - PIECE + 1
     least = _over(np.minimum, hashes, pieces)
     # A passage must not go beyond its text.
@@ -149,6 +175,10 @@ def _passages_again(regions: pa.Table) -> pa.RecordBatch:
     order = order[~again]
     if len(order):
         kept = region.take(pa.array(order))
+        bytes_, ends = np.frombuffer(kept.buffers()[2], np.uint8), np.frombuffer(kept.buffers()[1], np.int32)
+        repeats = _with_repeats(bytes_[ends[0]:ends[len(order)]], np.diff(ends[:len(order) + 1]).astype(np.int64))
+        order, kept = order[repeats], kept.filter(pa.array(repeats))
+    if len(order):
         data, ends = np.frombuffer(kept.buffers()[2], np.uint8), np.frombuffer(kept.buffers()[1], np.int32)
         lengths = np.diff(ends[:len(order) + 1]).astype(np.int64)
         # Regions end with a 1, the whole text with a 0; bytes start from 2.
