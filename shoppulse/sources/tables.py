@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoppulse.session import path_exists
+
 # Transport shape shared by every topic: position within a topic partition,
 # the instant the broker took the message, and the raw body.
 TOPIC_SCHEMA = "`partition` int, `offset` bigint, arrival timestamp, value string"
@@ -20,6 +22,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_live_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a live job keeps; empty as long as the job has written nothing."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def spread_input(df: DataFrame) -> DataFrame:
     """Spread a batch input over all task slots when its files split into
     fewer pieces than there are slots.

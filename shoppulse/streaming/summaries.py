@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.operators import logs, sketches
 from shoppulse.sinks.tables import write_daily
+from shoppulse.sources.tables import read_live_table
 from shoppulse.streaming.runner import run_foreach_batch
 
 
@@ -31,4 +32,4 @@ def run_summaries(messages: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("devices binary, log_date date").parquet(path)
+    return read_live_table(spark, path, "devices binary, log_date date")

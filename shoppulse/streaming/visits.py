@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoppulse.functions import timecols as T
 from shoppulse.operators.sessions import MEASURES, SILENCE_MS, device_messages, unite_visits, visit_pieces
 from shoppulse.sinks.tables import held, write_daily, write_partitioned
+from shoppulse.sources.tables import read_live_table
 from shoppulse.streaming.activity import not_written_before
 from shoppulse.streaming.runner import run_foreach_batch
 
@@ -65,7 +66,7 @@ def run_visits(messages: DataFrame, visits_path: str, read_path: str, checkpoint
 def read_visits(spark: SparkSession, visits_path: str) -> DataFrame:
     """One row per visit.  ``is_open``: the device may still go on with it, as
     seen from the latest message of all devices."""
-    stored = spark.read.schema(VISIT_SCHEMA).parquet(visits_path)
+    stored = read_live_table(spark, visits_path, VISIT_SCHEMA)
     latest = stored.agg(F.max("end_ts")).scalar()
     return unite_visits(stored, ["mid"]).select(
         "mid", "start_ts", "end_ts", *MEASURES, (F.col("end_ts") >= latest - SILENCE_MS).alias("is_open"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,12 @@ def test_name_search_reads_matching_fragments_only(spark, scratch):
     name_index.write_name_index(spark.createDataFrame([(1, "red")], "id bigint, sku_name string"), scratch)
     plan = name_index.find_products(spark, scratch, ["red"])._jdf.queryExecution().toString()
     assert "EqualTo(fragment,red)" in plan
+
+
+@pytest.mark.parametrize("job", [streams.live_visits, streams.rolling_active_devices, streams.order_line_join_stream,
+                                 sales.sales_keyword_index], ids=lambda job: job.__name__)
+def test_empty_tables(spark, small_tables_dir, scratch, job):
+    for name in ("app_log", "canal_feed", "sku_info", "order_info", "order_detail"):
+        table = pq.read_table(f"{small_tables_dir}/{name}.parquet")
+        pq.write_table(table.slice(0, 0), f"{scratch}/{name}.parquet")
+    assert job(spark, scratch).count() == 0
