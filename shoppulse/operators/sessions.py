@@ -14,19 +14,26 @@ SILENCE_MS = 1_800_000
 STRETCH_MS = 6 * 3_600_000
 
 
-def device_messages(messages: DataFrame) -> DataFrame:
-    """(mid, ts, is_launch, is_page) of every distinct message that is a JSON
-    object with an integer ``ts`` and a text ``common.mid``."""
-    parsed = J.with_object(distinct_messages(messages), "value",
-                           "common: variant, start: variant, ts: variant, page: variant", "_body")
+def without_bodies(messages: DataFrame) -> DataFrame:
+    """``messages`` with what visits need of their bodies (``mid, ts,
+    is_launch, is_page``) in place of ``value``.  ``mid`` is null unless the
+    body is a JSON object with an integer ``ts`` and a text ``common.mid``."""
+    parsed = J.with_object(messages, "value", "common: variant, start: variant, ts: variant, page: variant", "_body")
     body = F.col("_body")
     mid = J.node(body.getField("common"), "$.mid")
     return parsed.select(
-        J.is_string(mid).alias("_mid_ok"), J.is_integer(body.getField("ts")).alias("_ts_ok"),
-        J.as_text(mid).alias("mid"), J.as_type(body.getField("ts"), "$", "bigint").alias("ts"),
+        *[c for c in messages.columns if c != "value"],
+        F.when(J.is_string(mid) & J.is_integer(body.getField("ts")), J.as_text(mid)).alias("mid"),
+        J.as_type(body.getField("ts"), "$", "bigint").alias("ts"),
         (topic_of(body) == START).cast("int").alias("is_launch"),
-        (body.getField("start").isNull() & J.is_object(body.getField("page"))).cast("int").alias("is_page"),
-    ).where("_mid_ok and _ts_ok").select("mid", "ts", "is_launch", "is_page")
+        (body.getField("start").isNull() & J.is_object(body.getField("page"))).cast("int").alias("is_page"))
+
+
+def device_messages(messages: DataFrame) -> DataFrame:
+    """(mid, ts, is_launch, is_page) of every distinct message that tells its
+    device and time.  Bodies are read first, so that they are not shuffled."""
+    return distinct_messages(without_bodies(messages)).where("mid is not null").select(
+        "mid", "ts", "is_launch", "is_page")
 
 
 def _numbered(rows: DataFrame, keys: list[str], start: str, end: str, silence_ms: int) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoppulse.functions import timecols as T
-from shoppulse.operators.sessions import MEASURES, SILENCE_MS, device_messages, unite_visits, visit_pieces
+from shoppulse.operators.logs import distinct_messages
+from shoppulse.operators.sessions import MEASURES, SILENCE_MS, unite_visits, visit_pieces, without_bodies
 from shoppulse.sinks.tables import held, write_daily, write_partitioned
 from shoppulse.sources.tables import read_live_table
 from shoppulse.streaming.activity import not_written_before
@@ -45,10 +46,12 @@ def visits_batch_writer(visits_path: str, read_path: str):
     """foreachBatch function; ``read_path`` lists the messages that were read,
     so that a copy delivered later is not counted again."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        filed = batch.withColumns({"ingest_date": T.local_date(T.instant_to_local(F.col("arrival"), "UTC")),
-                                   "batch_id": F.lit(batch_id)})
-        with held(not_written_before(filed, read_path, batch_id)) as fresh:
-            pieces = visit_pieces(device_messages(fresh)).withColumn("day", F.expr(f"floor(start_ts / {DAY_MS})"))
+        filed = without_bodies(batch).withColumns({
+            "ingest_date": T.local_date(T.instant_to_local(F.col("arrival"), "UTC")), "batch_id": F.lit(batch_id)})
+        # Bodies are most of a batch and are read once; what is held has none.
+        with held(distinct_messages(not_written_before(filed, read_path, batch_id))) as fresh:
+            pieces = visit_pieces(fresh.where("mid is not null")).withColumn(
+                "day", F.expr(f"floor(start_ts / {DAY_MS})"))
             write_daily(pieces.withColumn("last_batch", F.lit(batch_id).cast("bigint")), visits_path, "day",
                         keys=["mid", "start_ts"], combine=merge_visits)
             write_partitioned(fresh.select("partition", "offset", "ingest_date", "batch_id"), read_path,

@@ -74,6 +74,21 @@ def test_visits_take_late_messages_and_replays(spark, tables_dir, scratch):
     assert_same(visits.read_visits(spark, f"{scratch}/visits"), duck(tables_dir), streams.LIVE_VISITS_SQL)
 
 
+def test_visits_hold_no_message_bodies(spark, small_tables_dir, scratch, monkeypatch):
+    columns = []
+
+    class watched(visits.held):
+        def __init__(self, df):
+            columns.append(df.columns)
+            super().__init__(df)
+
+    monkeypatch.setattr(visits, "held", watched)
+    log = app_log(spark, small_tables_dir)
+    visits.visits_batch_writer(f"{scratch}/visits", f"{scratch}/read")(log, 0)
+    assert columns and not any("value" in held for held in columns)
+    assert spark.read.parquet(f"{scratch}/read").count() == log.select("partition", "offset").distinct().count()
+
+
 def test_line_join_survives_restart(spark, tables_dir, scratch):
     run_twice(tables_dir, "canal_feed", scratch, lambda: [line_join.run_line_join(
         stream_of(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", BACKFILL_TRIGGER)])
