@@ -10,6 +10,11 @@ its prefix; two sets without a common bit under some order are dropped before
 any text is fetched, and so are those that differ in too many shingles by
 another sketch of the same kind.  Only what is left is compared.
 
+So few bits tell nothing of long texts.  A large set is therefore dealt over
+pieces by the hashes of its shingles.  If two sets are similar enough, so are
+their parts in one piece at least: were all of them less similar, the sets
+would be too.  Each piece is then searched like a set of its own.
+
 Groups of many similar texts do not lead to all their pairs: each text is
 first compared with the text nearest to the common core of its group.  What
 this connects is one component, and components are joined in the same way
@@ -47,7 +52,8 @@ PREFIX_BITS = 256
 #: Bits that tell for as many groups of shingles whether a set has an odd number of each.
 PARITY_BITS = 512
 #: Sets of more shingles than ``LARGE_SET`` may differ in more of them than
-#: those bits can tell, so they have a second sketch of so many bits.
+#: those bits can tell, so they have a second sketch of so many bits.  It is
+#: compared once for each pair that a piece has led to.
 LARGE_SET, LARGE_BITS = 1000, 8192
 BATCH_BYTES = 1 << 20
 
@@ -94,6 +100,31 @@ def _prefix(own: np.ndarray, common: np.ndarray, order: int, similarity: Fractio
     return own[np.argsort(rank | (mixed(own, order + 1) >> np.uint64(6)), kind="stable")[:first]]
 
 
+def _piece_size(similarity: Fraction) -> int | None:
+    """Shingles up to which the parities tell similar sets from others.
+
+    Unrelated sets differ in half of the bits.  Similar ones of this size
+    differ in a sixth at most.  Equal sets (similarity 1) differ in none.
+    """
+    return int(PARITY_BITS * (1 + similarity) / (12 * (1 - similarity))) if 0 < similarity < 1 else None
+
+
+def _pieces(own: np.ndarray, similarity: Fraction) -> list[tuple[int, int, np.ndarray]]:
+    """The set in pieces, as (number of pieces, which of them, its shingles).
+
+    That number is a power of two and follows from the size.  The larger of
+    two similar sets decides, so a set that may be the smaller one is also
+    dealt as the largest set similar to it.
+    """
+    limit = _piece_size(similarity)
+    if limit is None or len(own) <= limit * similarity:
+        return [(1, 0, own)]
+    least, most = (((int(n) - 1) // limit).bit_length() for n in (len(own), len(own) / similarity))
+    dealt = mixed(own, 9)
+    return [(1 << power, k, own[dealt % np.uint64(1 << power) == k])
+            for power in range(least, most + 1) for k in range(1 << power)]
+
+
 def _words_of_bits(kind: str, bits: int) -> list[str]:
     return [f"{kind}_{k}" for k in range(bits // 64)]
 
@@ -135,24 +166,46 @@ def _may_be_similar(a: str, b: str, similarity: Fraction) -> Column:
 
 
 def _sets(texts: DataFrame, common, size: int, similarity: Fraction) -> DataFrame:
-    """For each text the hash of its shingle set (``node``), its size, its
-    prefix under the first order and its sketch."""
+    """The shingle sets of all texts in pieces (see :func:`_pieces`).
+
+    Each piece has the hash (``node``) and size (``total``) of the whole set,
+    its own size, its prefix under the first order and its sketch.  Exactly one
+    piece of a text has ``piece`` equal to ``node``; it also has the second
+    sketch of a large set.
+    """
     def describe(batches):
         for batch in sliced(batches, "text", BATCH_BYTES):
             hashes, ends = shingles(batch.column("text"), size)
-            sets = [np.unique(hashes[start:end]) for start, end in zip(ends[:-1], ends[1:])]
-            nodes = [xxhash.xxh3_64_intdigest(own.tobytes()) for own in sets]
-            sketches = np.array([_sketch(own, common.value, similarity) for own in sets]).reshape(-1, len(SKETCH))
-            large = [np.packbits(_parities(own, LARGE_BITS)).tobytes() if len(own) > LARGE_SET else None for own in sets]
+            at, nodes, totals, names, large, prefixes, sketches, sizes = ([] for _ in range(8))
+            for row, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+                own = np.unique(hashes[start:end])
+                node = xxhash.xxh3_64_intdigest(own.tobytes())
+                for place, (count, k, piece) in enumerate(_pieces(own, similarity)):
+                    at.append(row)
+                    nodes.append(node)
+                    totals.append(len(own))
+                    names.append(xxhash.xxh3_64_intdigest(f"{node} {count} {k}") if place else node)
+                    large.append(np.packbits(_parities(own, LARGE_BITS)).tobytes()
+                                 if len(own) > LARGE_SET and not place else None)
+                    sizes.append(len(piece))
+                    prefix = _prefix(piece, common.value, 0, similarity)
+                    # Only sets in the same number of pieces are compared.
+                    prefixes.append(prefix if count == 1 else mixed(prefix, 16 + count))
+                    sketches.append(_sketch(piece, common.value, similarity))
+            bits = np.array(sketches, np.int64).reshape(-1, len(SKETCH))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key"), pa.array(np.array(nodes, np.uint64).view(np.int64)),
-                 pa.array([len(own) for own in sets], pa.int32()),
-                 _lists([_prefix(own, common.value, 0, similarity) for own in sets]),
-                 pa.array(large, pa.binary()), *[pa.array(np.ascontiguousarray(column)) for column in sketches.T]],
-                ["row_key", "node", "n", "prefix", "large", *SKETCH])
+                [batch.column("row_key").take(pa.array(at, pa.int64())), _longs(nodes), pa.array(totals, pa.int32()),
+                 _longs(names), pa.array(sizes, pa.int32()), _lists(prefixes), pa.array(large, pa.binary()),
+                 *[pa.array(np.ascontiguousarray(column)) for column in bits.T]],
+                ["row_key", "node", "total", "piece", "n", "prefix", "large", *SKETCH])
+
+    return texts.mapInArrow(
+        describe, "row_key long, node long, total int, piece long, n int, prefix array<long>, large binary, "
+        + ", ".join(f"{name} long" for name in SKETCH))
+
 
-    return texts.mapInArrow(describe, "row_key long, node long, n int, prefix array<long>, large binary, "
-                            + ", ".join(f"{name} long" for name in SKETCH))
+def _longs(hashes: list[int]) -> pa.Array:
+    return pa.array(np.array(hashes, np.uint64).view(np.int64))
 
 
 def _ceil(value: Fraction) -> int:
@@ -166,15 +219,15 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def _sketched(rows: DataFrame, sets: DataFrame, side: str) -> DataFrame:
-    """Adds the sketch (and size) of the set ``node<side>`` to ``rows``."""
-    wanted = sets.select(F.col("node").alias(f"node{side}"), *[
+    """Adds the sketch (and size) of ``piece<side>`` to ``rows``."""
+    wanted = sets.select(F.col("piece").alias(f"piece{side}"), *[
         F.col(c).alias(c + side) for c in ("n", *SKETCH) if c + side not in rows.columns])
-    return rows.join(join_side(wanted, 8 * len(SKETCH) + 16), f"node{side}")
+    return rows.join(join_side(wanted, 8 * len(SKETCH) + 16), f"piece{side}")
 
 
 def _sifted(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """``pairs`` without those of large sets whose second sketches differ too much."""
-    large = sets.where(F.col("large").isNotNull()).select("node", "n", "large")
+    large = sets.where(F.col("large").isNotNull()).select("node", "total", "large")
 
     def sift(batches):
         for batch in batches:
@@ -198,7 +251,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, simi
     """The pairs ``a``, ``b`` that really are similar enough."""
     pairs = materialise(_sifted(pairs, sets, similarity), "similar-sifted")
     nodes = materialise(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "similar-nodes")
-    chosen = sets.select("row_key", "node").join(join_side(nodes, 16), "node", "left_semi")
+    chosen = sets.where("piece = node").select("row_key", "node").join(join_side(nodes, 16), "node", "left_semi")
     bodies = materialise(
         texts.join(join_side(chosen, 24), "row_key").dropDuplicates(["node"]).select("node", "text"),
         "similar-texts")
@@ -224,7 +277,7 @@ def _between(shared: DataFrame, part: DataFrame | None) -> DataFrame:
     """Rows of the shingles that still connect different components."""
     placed = shared.withColumn("part", F.col("node")) if part is None else shared.join(
         join_side(part, 16), "node", "left").select(
-        "token", "at", "n", "node", F.coalesce("component", "node").alias("part"))
+        "token", "at", "n", "node", "piece", F.coalesce("component", "node").alias("part"))
     several = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     return placed.join(several.where("low != high").select("token"), "token")
 
@@ -238,7 +291,7 @@ def _enough(similarity: Fraction):
 
 
 def _sided(rows: DataFrame, side: str) -> DataFrame:
-    return rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "n", "node", "part")])
+    return rows.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("at", "n", "node", "piece", "part")])
 
 
 def _nearest_pairs(open_rows: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -247,12 +300,12 @@ def _nearest_pairs(open_rows: DataFrame, sets: DataFrame, similarity: Fraction)
 
     The core is the text with the fewest rare shingles before the shared one.
     """
-    best = open_rows.groupBy("token", "part").agg(F.min(F.struct("at", "n", "node")).alias("best"))
+    best = open_rows.groupBy("token", "part").agg(F.min(F.struct("at", "n", "node", "piece")).alias("best"))
     best = best.select("token", "best.*", "part")
-    core = best.groupBy("token").agg(F.min(F.struct("at", "n", "node", "part")).alias("core")).select(
+    core = best.groupBy("token").agg(F.min(F.struct("at", "n", "node", "piece", "part")).alias("core")).select(
         "token", "core.*")
     near = _sided(best, "a").join(_sided(core, "b"), "token").where("part_a != part_b").where(
-        _enough(similarity)).groupBy("part_a", "node_a", "node_b").count()
+        _enough(similarity)).groupBy("part_a", "node_a", "node_b", "piece_a", "piece_b").count()
     return (
         _sketched(_sketched(near, sets, "_a"), sets, "_b").where(_may_be_similar("_a", "_b", similarity))
         .groupBy("part_a").agg(F.max(F.struct("count", "node_a", "node_b")).alias("pair"))
@@ -291,8 +344,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
     common = docs.sparkSession.sparkContext.broadcast(_commonness(texts, size))
     described = materialise(_sets(texts.select("row_key", "text"), common, size, similarity), "similar-sets")
     # Equal sets are one node from here on.
-    distinct = described.where("n > 0").dropDuplicates(["node"])
-    tokens = distinct.select("node", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    distinct = described.where("total > 0").dropDuplicates(["piece"])
+    tokens = distinct.select("node", "piece", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
     several = tokens.groupBy("token").count().where("count > 1").select("token")
     shared = materialise(tokens.join(several, "token"), "similar-tokens")
     sets = materialise(distinct.drop("prefix").join(
@@ -311,10 +364,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float | Fraction
         joined, nearest = joined + new, new * 10 > joined + new
 
     rows = texts.select("row_key", "id").join(
-        described.select("row_key", "node", "n").dropDuplicates(["row_key"]), "row_key")
+        described.where("piece = node").select("row_key", "node", "total").dropDuplicates(["row_key"]), "row_key")
     placed = materialise(
         rows.join(part, "node", "left").select(
-            "row_key", "id", F.col("n").cast("long").alias("n_shingles"),
+            "row_key", "id", F.col("total").cast("long").alias("n_shingles"),
             F.coalesce("component", "node").alias("part")), "similar-rows")
     least = placed.where("n_shingles > 0").groupBy("part").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("least"))

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,32 @@ def test_near_duplicates(docs, rows, size, similarity):
     assert left.count() == blank + len({g for g, s in zip(group, sets) if s})
 
 
+def test_long_texts_link_at_the_exact_similarity(spark):
+    # Texts of made-up words; each is the beginning of a copy that is just
+    # similar enough, or of one that has one shingle too many.
+    rows, expected = [], {}
+    for k, size in enumerate([500, 616, 768, 769, 1300, 1537, 3000, 6200]):
+        for case, more in enumerate((0, 1)):
+            text = [f"{k}x{case}x{n}" for n in range(size * 5 // 4 + more + 4)]
+            first = 10 * k + 4 * case
+            rows += [(first, " ".join(text[:size + 4])), (first + 1, " ".join(text))]
+            expected |= {first: first, first + 1: first + more}
+    found = similarity_join.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), 5, Fraction(8, 10))
+    assert {r.id: r.component for r in found.collect()} == expected
+
+
+def test_sketches_tell_long_texts_apart(spark):
+    similarity = Fraction(8, 10)
+    texts = spark.createDataFrame([(k, " ".join(f"{k}x{n}" for n in range(5000))) for k in range(2)],
+                                  "row_key long, text string")
+    common = spark.sparkContext.broadcast(np.zeros(similarity_join.COUNTERS, np.uint8))
+    sets = similarity_join._sets(texts, common, 5, similarity)
+    one, two = (sets.where(F.col("row_key") == k).select(
+        *[F.col(c).alias(c + side) for c in ("n", *similarity_join.SKETCH)]) for k, side in enumerate(("_a", "_b")))
+    assert one.crossJoin(two).where(similarity_join._may_be_similar("_a", "_b", similarity)).count() == 0
+
+
 def test_near_duplicates_of_nothing(empty):
     assert similarity_join.near_duplicates(empty).count() == 0
 
